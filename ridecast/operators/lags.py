@@ -29,6 +29,7 @@ def lag_features(
     window: int = WINDOW,
     step: int = 1,
     target_name: str = "target_hour",
+    origin=None,
 ) -> DataFrame:
     """Every full window per location, keeping every ``step``-th one from the first.
 
@@ -36,6 +37,10 @@ def lag_features(
     kept when p >= window and (p - window) is a multiple of ``step``, so a
     location with n hours yields ceil((n - window) / step) rows, none when
     n <= window.
+
+    ``origin`` (optional) is the first hour shared by every location's
+    series, as produced by ``series.dense_series``; positions are then whole
+    hours since it, which saves a ``row_number`` frame in the window.
     """
     if window < 1 or step < 1:
         raise ValueError("window and step must be positive")
@@ -44,7 +49,10 @@ def lag_features(
         F.lag(F.col(value), window - j + 1).over(w).cast("int").alias(f"feature_{j}")
         for j in range(1, window + 1)
     ]
-    position = (F.row_number().over(w) - 1).alias("_position")
+    if origin is None:
+        position = (F.row_number().over(w) - 1).alias("_position")
+    else:
+        position = (F.col(hour) - origin).cast("interval hour").cast("bigint").alias("_position")
     framed = dense.select(key, F.col(hour).alias(target_name), *lags, F.col(value).cast("int").alias("target"), position)
     kept = framed.where(F.col("_position") >= window)
     if step > 1:

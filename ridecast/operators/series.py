@@ -45,10 +45,14 @@ def time_bounds(counts: DataFrame, hour: str = HOUR) -> DataFrame:
 
 
 def hour_sequence(first, last):
-    """``sequence(first, last, 1 hour)`` of zone-less hours (empty when either is null)."""
-    return F.when(
-        first.isNotNull() & last.isNotNull(), F.sequence(first, last, F.expr(ONE_HOUR))
-    ).otherwise(F.array().cast("array<timestamp_ntz>"))
+    """``sequence(first, last, 1 hour)`` of zone-less hours; null (no rows once exploded) without bounds."""
+    return F.sequence(first, last, F.expr(ONE_HOUR))
+
+
+def spine_bounds(counts: DataFrame, hour: str = HOUR):
+    """First and last hour of ``counts`` as two columns of one scalar subquery."""
+    bounds = counts.agg(F.struct(F.min(hour).alias("lo"), F.max(hour).alias("hi"))).scalar()
+    return bounds.getField("lo"), bounds.getField("hi")
 
 
 def hour_spine(counts: DataFrame, hour: str = HOUR) -> DataFrame:
@@ -76,8 +80,7 @@ def dense_series(
     optionally restricts the locations (for example to the top few) after the
     bounds are taken, so a restricted location still spans the global range.
     """
-    lo = counts.agg(F.min(hour)).scalar()
-    hi = counts.agg(F.max(hour)).scalar()
+    lo, hi = spine_bounds(counts, hour)
     locations = keys.select(key) if keys is not None else counts.select(key)
     locations = locations.distinct()
     cells = counts.select(hour, key, value)

@@ -27,31 +27,38 @@ MAX_DURATION = "INTERVAL '5' HOUR"
 
 
 def _reason(started_raw: Column, ended_raw: Column, station_raw: Column) -> Column:
-    started = parse_local_time(started_raw)
-    ended = parse_local_time(ended_raw)
-    duration = ended - started
+    """First failing rule, written over the already parsed ``started_ts``,
+    ``ended_ts`` and ``pickup_location_id`` columns."""
+    duration = F.col("ended_ts") - F.col("started_ts")
     return (
         F.when(started_raw.isNull() | ended_raw.isNull(), F.lit("missing_time"))
-        .when(started.isNull() | ended.isNull(), F.lit("bad_time"))
+        .when(F.col("started_ts").isNull() | F.col("ended_ts").isNull(), F.lit("bad_time"))
         .when(
             (duration <= F.expr("INTERVAL '0' SECOND")) | (duration > F.expr(MAX_DURATION)),
             F.lit("bad_duration"),
         )
         .when(station_raw.isNull(), F.lit("missing_station"))
-        .when(station_location(station_raw).isNull(), F.lit("bad_station"))
+        .when(F.col("pickup_location_id").isNull(), F.lit("bad_station"))
     )
 
 
 def annotate_trips(raw: DataFrame) -> DataFrame:
-    """Add the parsed fields and ``reason`` (null for a kept trip) to raw trips."""
-    started = parse_local_time(F.col("started_at"))
-    ended = parse_local_time(F.col("ended_at"))
-    return raw.select(
-        "*",
-        started.alias("started_ts"),
-        ended.alias("ended_ts"),
+    """Add the parsed fields and ``reason`` (null for a kept trip) to raw trips.
+
+    The parsed fields come out of a one-element ``inline`` so that each regex
+    and cast runs once per row: Catalyst cannot substitute generated columns
+    back into the filters that later select kept or rejected rows, which it
+    otherwise does for plain projections, repeating every parse in the
+    filter condition.
+    """
+    parsed = F.struct(
+        parse_local_time(F.col("started_at")).alias("started_ts"),
+        parse_local_time(F.col("ended_at")).alias("ended_ts"),
         station_location(F.col("start_station_id")).alias("pickup_location_id"),
-        _reason(F.col("started_at"), F.col("ended_at"), F.col("start_station_id")).alias("reason"),
+    )
+    with_parsed = raw.select("*", F.inline(F.array(parsed)))
+    return with_parsed.withColumn(
+        "reason", _reason(F.col("started_at"), F.col("ended_at"), F.col("start_station_id"))
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ridecast.functions.keys import station_location
 from ridecast.operators import lags, rank, series, validate
 from ridecast.plans import ingest
-from ridecast.session import new_workspace
+from ridecast.session import materialize, new_workspace
 from ridecast.sources import archives
 from ridecast.sources.tables import read_trip_files, read_trips
 
@@ -26,6 +26,11 @@ def _counts(spark: SparkSession, root: str) -> DataFrame:
     return series.hourly_counts(_kept_cells(spark, root))
 
 
+def _stored_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly counts written once to the checkpoint folder, for plans that read them several times."""
+    return materialize(_counts(spark, root))
+
+
 def _kept_with_month(spark: SparkSession, root: str) -> DataFrame:
     kept = validate.kept_trips(read_trips(spark, root)).select("source_file", HOUR, KEY)
     return validate.with_file_month(kept, read_trip_files(spark, root))
@@ -96,7 +101,7 @@ def hour_spine(spark: SparkSession, root: str) -> DataFrame:
 
 def dense_hourly_series(spark: SparkSession, root: str) -> DataFrame:
     """Gap-free hourly counts for every location over the global hour range."""
-    return series.dense_series(_counts(spark, root))
+    return series.dense_series(_stored_counts(spark, root))
 
 
 def location_ride_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -116,30 +121,38 @@ def top_locations_by_rides(spark: SparkSession, root: str, k: int = 3) -> DataFr
 
 def top_location_series(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
     """Dense series of the k busiest locations over the spine of all locations."""
-    counts = _counts(spark, root)
+    counts = _stored_counts(spark, root)
     return series.dense_series(counts, keys=_top_by_rides(counts, k))
 
 
+def _all_lag_features(counts: DataFrame, window: int, step: int = 1) -> DataFrame:
+    origin, _ = series.spine_bounds(counts)
+    return lags.lag_features(series.dense_series(counts), window=window, step=step, origin=origin)
+
+
 def lag_features(spark: SparkSession, root: str, window: int = lags.WINDOW) -> DataFrame:
     """Every full lag window of every location from the dense hourly series."""
-    return lags.lag_features(series.dense_series(_counts(spark, root)), window=window)
+    return _all_lag_features(_stored_counts(spark, root), window)
 
 
 def strided_lag_features(spark: SparkSession, root: str, step: int = 24, window: int = lags.WINDOW) -> DataFrame:
     """Lag windows kept every ``step``-th hour per location."""
-    return lags.lag_features(series.dense_series(_counts(spark, root)), window=window, step=step)
+    return _all_lag_features(_stored_counts(spark, root), window, step)
 
 
 def top_location_lag_features(spark: SparkSession, root: str, k: int = 3, window: int = lags.WINDOW) -> DataFrame:
     """Lag windows of the k busiest locations, over the global spine."""
-    counts = _counts(spark, root)
+    counts = _stored_counts(spark, root)
     dense = series.dense_series(counts, keys=_top_by_rides(counts, k))
-    return lags.lag_features(dense, window=window)
+    origin, _ = series.spine_bounds(counts)
+    return lags.lag_features(dense, window=window, origin=origin)
 
 
 def latest_lag_windows(spark: SparkSession, root: str, window: int = lags.WINDOW) -> DataFrame:
     """Each location's newest complete lag window over all trips."""
-    return lags.latest_windows(lag_features(spark, root, window))
+    counts = _stored_counts(spark, root)
+    _, last = series.spine_bounds(counts)
+    return _all_lag_features(counts, window).where(F.col("target_hour") == last)
 
 
 def monthly_top_locations(spark: SparkSession, root: str, k: int = 3) -> DataFrame:

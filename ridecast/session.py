@@ -49,3 +49,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and continue from the stored copy.
+
+    Used for small intermediate tables that several later stages read (for
+    example hourly counts feeding the hour spine, the top-k and the dense
+    grid), so the raw input is scanned once and a lost executor does not
+    force recomputation from the raw input.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
