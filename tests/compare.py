@@ -13,12 +13,15 @@ import pandas as pd
 TABLES = ("trips", "trip_files", "feature_log", "ride_predictions", "model_runs")
 
 
-def duckdb_frame(root: str, sql: str) -> pd.DataFrame:
+def duckdb_result(root: str, sql: str) -> tuple[list[str], list[tuple]]:
+    """Column names and rows (Python values: NULL is None, NaN stays NaN) of ``sql``."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in TABLES:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{root}/{name}.parquet')")
-    return con.execute(sql).df()
+    cur = con.execute(sql)
+    names = [d[0] for d in cur.description]
+    return names, cur.fetchall()
 
 
 def _norm(v, digits: int):
@@ -46,10 +49,10 @@ def _norm(v, digits: int):
     return v
 
 
-def rows(frame: pd.DataFrame, digits: int = 6) -> Counter:
+def rows(records, digits: int = 6) -> Counter:
     out = Counter()
-    for rec in frame.itertuples(index=False, name=None):
-        out[tuple(_norm(None if (not isinstance(x, (list, tuple, np.ndarray, dict)) and pd.isna(x)) else x, digits) for x in rec)] += 1
+    for rec in records:
+        out[tuple(_norm(x, digits) for x in rec)] += 1
     return out
 
 
@@ -61,8 +64,8 @@ def spark_rows(df, digits: int = 6) -> Counter:
 
 
 def assert_same(spark_df, root: str, sql: str, digits: int = 6) -> None:
-    expected = duckdb_frame(root, sql)
-    assert list(expected.columns) == spark_df.columns, (list(expected.columns), spark_df.columns)
+    names, expected = duckdb_result(root, sql)
+    assert names == spark_df.columns, (names, spark_df.columns)
     got = spark_rows(spark_df, digits)
     want = rows(expected, digits)
     missing = want - got
