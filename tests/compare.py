@@ -1,75 +1,52 @@
-"""Compare a Spark DataFrame with a DuckDB query over the same parquet tables."""
+"""Compare a Spark DataFrame with a DuckDB query over the same parquet tables.
+
+The Spark result is written to parquet and both sides are diffed inside
+DuckDB with ``EXCEPT ALL`` in each direction, so results of millions of rows
+compare as multisets without passing through Python.  Doubles are rounded to
+``digits`` decimals on both sides.
+"""
 
 from __future__ import annotations
 
-import datetime as dt
-import math
-from collections import Counter
+import tempfile
 
 import duckdb
-import numpy as np
-import pandas as pd
+from pyspark.sql import types as T
 
 TABLES = ("trips", "trip_files", "feature_log", "ride_predictions", "model_runs")
 
 
-def duckdb_result(root: str, sql: str) -> tuple[list[str], list[tuple]]:
-    """Column names and rows (Python values: NULL is None, NaN stays NaN) of ``sql``."""
+def connect(root: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in TABLES:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{root}/{name}.parquet')")
-    cur = con.execute(sql)
-    names = [d[0] for d in cur.description]
-    return names, cur.fetchall()
-
-
-def _norm(v, digits: int):
-    if v is None:
-        return None
-    if isinstance(v, float) and math.isnan(v):
-        return "NaN"
-    if isinstance(v, (pd.Timestamp, dt.datetime, np.datetime64)):
-        ts = pd.Timestamp(v)
-        if ts is pd.NaT:
-            return None
-        if ts.tzinfo is not None:
-            ts = ts.tz_convert("UTC").tz_localize(None)
-        return ts.isoformat()
-    if isinstance(v, (np.floating, float)):
-        return round(float(v), digits)
-    if isinstance(v, (np.integer,)):
-        return int(v)
-    if isinstance(v, (list, tuple, np.ndarray)):
-        return tuple(_norm(x, digits) for x in v)
-    if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x, digits)) for k, x in v.items()))
-    if v is pd.NaT:
-        return None
-    return v
-
-
-def rows(records, digits: int = 6) -> Counter:
-    out = Counter()
-    for rec in records:
-        out[tuple(_norm(x, digits) for x in rec)] += 1
-    return out
+    return con
 
 
-def spark_rows(df, digits: int = 6) -> Counter:
-    out = Counter()
-    for r in df.collect():
-        out[tuple(_norm(x, digits) for x in r)] += 1
-    return out
+def _projection(schema: T.StructType, digits: int) -> str:
+    cols = []
+    for f in schema.fields:
+        name = f'"{f.name}"'
+        if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
+            cols.append(f"round({name}, {digits}) AS {name}")
+        else:
+            cols.append(name)
+    return ", ".join(cols)
 
 
 def assert_same(spark_df, root: str, sql: str, digits: int = 6) -> None:
-    names, expected = duckdb_result(root, sql)
+    out = tempfile.mkdtemp(prefix="ridecast-compare-") + "/result"
+    spark_df.write.mode("errorifexists").parquet(out)
+    con = connect(root)
+    con.execute(f"CREATE TEMP TABLE want AS {sql}")
+    names = [r[0] for r in con.execute("DESCRIBE want").fetchall()]
     assert names == spark_df.columns, (names, spark_df.columns)
-    got = spark_rows(spark_df, digits)
-    want = rows(expected, digits)
-    missing = want - got
-    extra = got - want
-    assert not missing and not extra, (
-        f"{sum(missing.values())} missing, e.g. {list(missing)[:3]}; {sum(extra.values())} extra, e.g. {list(extra)[:3]}"
-    )
+    proj = _projection(spark_df.schema, digits)
+    con.execute(f"CREATE TEMP TABLE got AS SELECT {proj} FROM read_parquet('{out}/*.parquet')")
+    con.execute(f"CREATE TEMP TABLE want_r AS SELECT {proj} FROM want")
+    missing = con.execute("SELECT * FROM (SELECT * FROM want_r EXCEPT ALL SELECT * FROM got) LIMIT 3").fetchall()
+    extra = con.execute("SELECT * FROM (SELECT * FROM got EXCEPT ALL SELECT * FROM want_r) LIMIT 3").fetchall()
+    n_missing = con.execute("SELECT count(*) FROM (SELECT * FROM want_r EXCEPT ALL SELECT * FROM got)").fetchone()[0]
+    n_extra = con.execute("SELECT count(*) FROM (SELECT * FROM got EXCEPT ALL SELECT * FROM want_r)").fetchone()[0]
+    assert not n_missing and not n_extra, f"{n_missing} missing, e.g. {missing}; {n_extra} extra, e.g. {extra}"
