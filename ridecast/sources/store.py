@@ -1,4 +1,4 @@
-"""Keyed parquet tables with upsert, partitioned by the UTC date of their event time.
+"""Keyed parquet tables with upsert, partitioned by the UTC date (or month) of their event time.
 
 A table is a folder of parquet files partitioned by ``event_date``.  Its
 primary key includes the event time, so a batch can only change the dates it
@@ -37,6 +37,7 @@ class KeyedTable:
     schema: T.StructType
     keys: tuple[str, ...]
     event_time: str
+    period: str = "day"
 
     def _stored_schema(self) -> T.StructType:
         return T.StructType(list(self.schema.fields) + [T.StructField(PARTITION, T.DateType())])
@@ -57,9 +58,17 @@ class KeyedTable:
         stored = self.spark.read.schema(self._stored_schema()).parquet(self.path)
         return stored.select(*self.schema.names)
 
+    def _event_date(self, col):
+        """Partition value: the event's (UTC) date, or the first day of its month for ``period="month"``."""
+        if isinstance(self.schema[self.event_time].dataType, T.TimestampNTZType):
+            day = F.to_date(col)
+        else:
+            day = utc_date(col)
+        return F.trunc(day, "MM") if self.period == "month" else day
+
     def _with_partition(self, df: DataFrame) -> DataFrame:
         return df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]).withColumn(
-            PARTITION, utc_date(F.col(self.event_time))
+            PARTITION, self._event_date(F.col(self.event_time))
         )
 
     def check_unique(self, batch: DataFrame) -> None:
@@ -78,13 +87,27 @@ class KeyedTable:
         A batch that repeats a key is rejected whole and the table stays as it was.
         """
         self.check_unique(batch)
-        staged_batch = self._with_partition(batch)
+        self._rewrite(batch.select(*self.keys), batch)
+
+    def replace_keys(self, keys: DataFrame, rows: DataFrame, unique: bool = True) -> None:
+        """Drop every stored row whose key is in ``keys`` and insert ``rows`` (keys may end up absent).
+
+        With ``unique=False`` the table may hold several rows per key (an
+        audit table such as a quarantine), all replaced together.
+        """
+        if unique:
+            self.check_unique(rows)
+        self._rewrite(keys.select(*self.keys).distinct(), rows)
+
+    def _rewrite(self, keys: DataFrame, rows: DataFrame) -> None:
+        staged_batch = self._with_partition(rows)
         if not self.exists():
             self.create()
         stored = self.spark.read.schema(self._stored_schema()).parquet(self.path)
-        dates = staged_batch.select(PARTITION).distinct()
+        key_dates = keys.select(*self.keys, self._event_date(F.col(self.event_time)).alias(PARTITION))
+        dates = key_dates.select(PARTITION).union(staged_batch.select(PARTITION)).distinct()
         touched = stored.join(F.broadcast(dates), PARTITION, "left_semi")
-        kept = touched.join(staged_batch.select(*self.keys), list(self.keys), "left_anti")
+        kept = touched.join(keys.select(*self.keys), list(self.keys), "left_anti")
         merged = kept.unionByName(staged_batch)
         staging = f"{self.path}/_staging-{uuid.uuid4().hex[:12]}"
         merged.write.mode("errorifexists").partitionBy(PARTITION).parquet(staging)
