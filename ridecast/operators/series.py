@@ -4,16 +4,15 @@ Counting is a hash aggregate with map-side partial aggregation, so a hot
 location (one station may start a third of all trips) costs one small partial
 row per task and hour instead of a skewed shuffle of raw trips.
 
-The dense series is built without a cross join: the global first and last
-hour are scalar subqueries, and each location row explodes its own
-``sequence(first, last, 1 hour)``.  The grid is generated already partitioned
-by location, the counts are shuffled once by location, and the left join and
-any later per-location window reuse that partitioning.
+The dense series is built without a cross join or a join at all: the global
+first and last hour are one scalar subquery, and each location's non-empty
+cells expand over the gaps between them, so the grid is produced already
+partitioned by location.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridecast.functions.time import day_of_week
@@ -79,17 +78,27 @@ def dense_series(
     from the least to the greatest hour over *all* of ``counts``; ``keys``
     optionally restricts the locations (for example to the top few) after the
     bounds are taken, so a restricted location still spans the global range.
+
+    Each location's non-empty cells, ordered by hour, expand to themselves
+    plus the zero hours up to the next cell (the first cell also covers the
+    hours back to the spine start, the last up to its end), so every spine
+    hour is produced exactly once with no join and no lookup.  The only
+    shuffle moves the non-empty cells by location; the dense grid is never
+    shuffled, and a per-location window afterwards (lag features) reuses this
+    partitioning.
     """
     lo, hi = spine_bounds(counts, hour)
-    locations = keys.select(key) if keys is not None else counts.select(key)
-    locations = locations.distinct()
-    cells = counts.select(hour, key, value)
+    cells = counts.select(key, hour, value)
     if keys is not None:
-        cells = cells.join(F.broadcast(locations), key, "left_semi")
-    cells = cells.repartition(key)
-    grid = locations.repartition(key).select(key, F.explode(hour_sequence(lo, hi)).alias(hour))
-    dense = grid.join(cells, [key, hour], "left")
-    return dense.select(hour, key, F.coalesce(F.col(value), F.lit(0)).cast("bigint").alias(value))
+        cells = cells.join(F.broadcast(keys.select(key).distinct()), key, "left_semi")
+    w = Window.partitionBy(key).orderBy(hour)
+    one_hour = F.expr(ONE_HOUR)
+    start = F.when(F.lag(hour).over(w).isNull(), lo).otherwise(F.col(hour))
+    end = F.coalesce(F.lead(hour).over(w) - one_hour, hi)
+    spans = cells.select(key, F.col(hour).alias("_cell"), F.col(value).alias("_value"), start.alias("_start"), end.alias("_end"))
+    filled = spans.select(key, "_cell", "_value", F.explode(F.sequence("_start", "_end", one_hour)).alias(hour))
+    dense_value = F.when(F.col(hour) == F.col("_cell"), F.col("_value")).otherwise(F.lit(0))
+    return filled.select(hour, key, dense_value.cast("bigint").alias(value))
 
 
 def location_totals(trips: DataFrame, hour: str = HOUR, key: str = KEY) -> DataFrame:
