@@ -38,15 +38,19 @@ def compare_report(preds: DataFrame, k: int = 3) -> DataFrame:
 
     ``location_<r>`` holds the rank-r location on every row (null when fewer
     than r locations exist) and ``rides_<r>`` its prediction at that time.
-    The chosen ids are scalar subqueries over the k-row ranking, so the
-    output schema is the same whatever the data.  A duplicated
+    The ranking is computed once and its k ids (at most k rows) become
+    literals, so the wide aggregation reads the predictions once more and
+    the output schema is the same whatever the data.  A duplicated
     (location, time) pair of a chosen location fails the job.
     """
     top = rank.top_k(rank.key_frequencies(preds, KEY, "runs"), KEY, "runs", k)
-    chosen = preds.join(F.broadcast(top.select("rank", KEY)), KEY)
+    ids = [r[KEY] for r in top.orderBy("rank").select(KEY).collect()]
+    ids += [None] * (k - len(ids))
+    present = [i for i in ids if i is not None]
+    chosen = preds.where(F.col(KEY).isin(present) if present else F.lit(False))
     cells = []
-    for r in range(1, k + 1):
-        at_rank = F.col("rank") == r
+    for r, loc in enumerate(ids, start=1):
+        at_rank = F.col(KEY) == F.lit(loc) if loc is not None else F.lit(False)
         count = F.count(F.when(at_rank, F.lit(1)))
         cells.append(
             F.when(count > 1, F.raise_error(F.lit(f"duplicate prediction for the rank-{r} location")))
@@ -54,8 +58,8 @@ def compare_report(preds: DataFrame, k: int = 3) -> DataFrame:
             .alias(f"rides_{r}")
         )
     wide = chosen.groupBy(TIME).agg(*cells)
-    ids = [top.where(F.col("rank") == r).select(KEY).scalar().alias(f"location_{r}") for r in range(1, k + 1)]
-    return wide.select(TIME, *ids, *[f"rides_{r}" for r in range(1, k + 1)])
+    labels = [F.lit(loc).cast("bigint").alias(f"location_{r}") for r, loc in enumerate(ids, start=1)]
+    return wide.select(TIME, *labels, *[f"rides_{r}" for r in range(1, k + 1)])
 
 
 def trend(preds: DataFrame, location: int, n: int = 24) -> DataFrame:
