@@ -27,8 +27,8 @@ UTC = dt.timezone.utc
 
 
 def feature_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The feature table at ``path``, keyed by (location, stamped hour), event time the stamped hour."""
-    return KeyedTable(spark, path, feature_table_schema(), ("pickup_location_id", "pickup_hour"), "pickup_hour")
+    """The feature table at ``path``, keyed by (location, stamped hour), partitioned by the stamped hour's month."""
+    return KeyedTable(spark, path, feature_table_schema(), ("pickup_location_id", "pickup_hour"), "pickup_hour", "month")
 
 
 def run_hour(run_ts: dt.datetime) -> dt.datetime:

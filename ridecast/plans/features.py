@@ -52,7 +52,7 @@ def feature_log_upsert(spark: SparkSession, root: str, output: str | None = None
     out = output or new_workspace(spark, "feature-table")
     log = read_feature_log(spark, root)
     schema = T.StructType(feature_table_schema().fields + [T.StructField("written_at", T.TimestampType())])
-    table = KeyedTable(spark, f"{out}/features", schema, (KEY, HOUR), HOUR)
+    table = KeyedTable(spark, f"{out}/features", schema, (KEY, HOUR), HOUR, "month")
     table.overwrite(feature_log.current_table(log))
     feature_log.log_rejects(log).write.mode("overwrite").parquet(f"{out}/rejects")
     return table.read()

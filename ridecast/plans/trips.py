@@ -214,3 +214,22 @@ def previous_month_trips(spark: SparkSession, root: str, as_of: dt.date | str =
     return read_trips(spark, root).join(members, "source_file").select(
         *[c for c in read_trips(spark, root).columns], "month"
     )
+
+
+def location_hour_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Mean rides per location by hour of day and weekday over the dense series.
+
+    Zero hours count, so the profile is the seasonal baseline a demand model
+    should beat: one row per (location, weekday, hour) with the number of
+    spine hours averaged and their mean rides.
+    """
+    dense = series.dense_series(_stored_counts(spark, root))
+    keyed = dense.select(
+        KEY,
+        series.day_of_week(F.col(HOUR)).alias("day_of_week"),
+        F.hour(HOUR).alias("hour_of_day"),
+        "rides",
+    )
+    return keyed.groupBy(KEY, "day_of_week", "hour_of_day").agg(
+        F.count(F.lit(1)).alias("hours"), F.avg("rides").alias("mean_rides")
+    )

@@ -236,3 +236,10 @@ PREVIOUS_MONTH_TRIPS_SQL = """
 SELECT t.*, m.month FROM trips t
 JOIN (SELECT DISTINCT member, month FROM trip_files WHERE month = '202406') m ON t.source_file = m.member
 """
+
+LOCATION_HOUR_PROFILE_SQL = f"""
+WITH {JUDGED_TRIPS_CTE}, {_COUNTS.strip()}
+SELECT pickup_location_id, CAST(isodow(pickup_hour) - 1 AS INTEGER) AS day_of_week,
+       CAST(hour(pickup_hour) AS INTEGER) AS hour_of_day, count(*) AS hours, avg(rides) AS mean_rides
+FROM dense GROUP BY ALL
+"""

@@ -22,6 +22,8 @@ from ridecast.functions.time import utc_date
 from ridecast.session import delete_path, path_exists
 
 PARTITION = "event_date"
+# Caps file size when one partition value holds many rows.
+MAX_RECORDS_PER_FILE = 5_000_000
 
 
 class DuplicateKeyError(ValueError):
@@ -77,9 +79,14 @@ class KeyedTable:
         if repeated.count() > 0:
             raise DuplicateKeyError(f"batch repeats a key of {list(self.keys)}; nothing was written")
 
+    def _by_partition(self, df: DataFrame) -> DataFrame:
+        """Cluster rows by partition value so each written partition gets few, full files."""
+        return df.repartition(PARTITION)
+
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table with ``rows``."""
-        self._with_partition(rows).write.mode("overwrite").partitionBy(PARTITION).parquet(self.path)
+        staged = self._by_partition(self._with_partition(rows))
+        staged.write.mode("overwrite").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).partitionBy(PARTITION).parquet(self.path)
 
     def upsert(self, batch: DataFrame) -> None:
         """Insert ``batch``; a stored row with the same key is replaced.
@@ -110,7 +117,9 @@ class KeyedTable:
         kept = touched.join(keys.select(*self.keys), list(self.keys), "left_anti")
         merged = kept.unionByName(staged_batch)
         staging = f"{self.path}/_staging-{uuid.uuid4().hex[:12]}"
-        merged.write.mode("errorifexists").partitionBy(PARTITION).parquet(staging)
+        self._by_partition(merged).write.mode("errorifexists").option(
+            "maxRecordsPerFile", MAX_RECORDS_PER_FILE
+        ).partitionBy(PARTITION).parquet(staging)
         try:
             result = self.spark.read.schema(self._stored_schema()).parquet(staging)
             (

@@ -13,6 +13,7 @@ from ridecast.sources import archives
 from ridecast.sources.store import DuplicateKeyError, KeyedTable
 from ridecast.sources.tables import TRIPS_SCHEMA
 
+# Trips, stations, predictions and log rows below are made up for the tests.
 DAY = "2024-01-01"
 
 

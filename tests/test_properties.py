@@ -10,6 +10,7 @@ from ridecast.operators import feature_log, lags, series
 from ridecast.plans.features import holdout_flag
 from ridecast.sources.store import KeyedTable
 
+# Trips, stations, predictions and log rows below are made up for the tests.
 T0 = dt.datetime(2024, 3, 9, 20)
 SETTINGS = settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 

@@ -12,6 +12,7 @@ from ridecast.sources.tables import TRIP_FILES_SCHEMA, TRIPS_SCHEMA
 from ridecast.sources.zip_archives import CSV_COLUMNS, scan_archives
 from ridecast.streaming import jobs
 
+# Trips, stations, predictions and log rows below are made up for the tests.
 UTC = dt.timezone.utc
 
 
