@@ -30,6 +30,7 @@ def lag_features(
     step: int = 1,
     target_name: str = "target_hour",
     origin=None,
+    group: tuple[str, ...] = (),
 ) -> DataFrame:
     """Every full window per location, keeping every ``step``-th one from the first.
 
@@ -41,10 +42,13 @@ def lag_features(
     ``origin`` (optional) is the first hour shared by every location's
     series, as produced by ``series.dense_series``; positions are then whole
     hours since it, which saves a ``row_number`` frame in the window.
+    ``group`` columns (for example an archive month) keep separate series
+    per group and location.
     """
     if window < 1 or step < 1:
         raise ValueError("window and step must be positive")
-    w = Window.partitionBy(key).orderBy(hour)
+    group = tuple(group)
+    w = Window.partitionBy(*group, key).orderBy(hour)
     lags = [
         F.lag(F.col(value), window - j + 1).over(w).cast("int").alias(f"feature_{j}")
         for j in range(1, window + 1)
@@ -53,11 +57,14 @@ def lag_features(
         position = (F.row_number().over(w) - 1).alias("_position")
     else:
         position = (F.col(hour) - origin).cast("interval hour").cast("bigint").alias("_position")
-    framed = dense.select(key, F.col(hour).alias(target_name), *lags, F.col(value).cast("int").alias("target"), position)
+    framed = dense.select(
+        *group, key, F.col(hour).alias(target_name), *lags, F.col(value).cast("int").alias("target"), position
+    )
     kept = framed.where(F.col("_position") >= window)
     if step > 1:
         kept = kept.where(((F.col("_position") - window) % step) == 0)
     return kept.select(
+        *group,
         key,
         target_name,
         *feature_names(window),

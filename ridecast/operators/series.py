@@ -71,6 +71,7 @@ def dense_series(
     hour: str = HOUR,
     key: str = KEY,
     value: str = "rides",
+    group: tuple[str, ...] = (),
 ) -> DataFrame:
     """Gap-free series: every spine hour for every location, zero where nothing was counted.
 
@@ -78,6 +79,8 @@ def dense_series(
     from the least to the greatest hour over *all* of ``counts``; ``keys``
     optionally restricts the locations (for example to the top few) after the
     bounds are taken, so a restricted location still spans the global range.
+    With ``group`` columns (for example an archive month), each group has its
+    own spine and its own locations, and all groups are built in one plan.
 
     Each location's non-empty cells, ordered by hour, expand to themselves
     plus the zero hours up to the next cell (the first cell also covers the
@@ -87,18 +90,26 @@ def dense_series(
     shuffled, and a per-location window afterwards (lag features) reuses this
     partitioning.
     """
-    lo, hi = spine_bounds(counts, hour)
-    cells = counts.select(key, hour, value)
+    group = tuple(group)
+    cells = counts.select(*group, key, hour, value)
+    if group:
+        bounds = counts.groupBy(*group).agg(F.min(hour).alias("_lo"), F.max(hour).alias("_hi"))
+        cells = cells.join(bounds, list(group))
+        lo, hi = F.col("_lo"), F.col("_hi")
+    else:
+        lo, hi = spine_bounds(counts, hour)
     if keys is not None:
-        cells = cells.join(F.broadcast(keys.select(key).distinct()), key, "left_semi")
-    w = Window.partitionBy(key).orderBy(hour)
+        cells = cells.join(F.broadcast(keys.select(*group, key).distinct()), [*group, key], "left_semi")
+    w = Window.partitionBy(*group, key).orderBy(hour)
     one_hour = F.expr(ONE_HOUR)
     start = F.when(F.lag(hour).over(w).isNull(), lo).otherwise(F.col(hour))
     end = F.coalesce(F.lead(hour).over(w) - one_hour, hi)
-    spans = cells.select(key, F.col(hour).alias("_cell"), F.col(value).alias("_value"), start.alias("_start"), end.alias("_end"))
-    filled = spans.select(key, "_cell", "_value", F.explode(F.sequence("_start", "_end", one_hour)).alias(hour))
+    spans = cells.select(
+        *group, key, F.col(hour).alias("_cell"), F.col(value).alias("_value"), start.alias("_start"), end.alias("_end")
+    )
+    filled = spans.select(*group, key, "_cell", "_value", F.explode(F.sequence("_start", "_end", one_hour)).alias(hour))
     dense_value = F.when(F.col(hour) == F.col("_cell"), F.col("_value")).otherwise(F.lit(0))
-    return filled.select(hour, key, dense_value.cast("bigint").alias(value))
+    return filled.select(*group, hour, key, dense_value.cast("bigint").alias(value))
 
 
 def location_totals(trips: DataFrame, hour: str = HOUR, key: str = KEY) -> DataFrame:

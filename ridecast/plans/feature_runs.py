@@ -15,9 +15,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridecast.operators import lags, series, validate
+from ridecast.operators import lags, rank, series, validate
 from ridecast.plans.features import feature_table_schema
-from ridecast.plans.trips import _top_by_rides
 from ridecast.session import materialize, new_workspace
 from ridecast.sources import archives
 from ridecast.sources.store import KeyedTable
@@ -40,38 +39,54 @@ def run_hour(run_ts: dt.datetime) -> dt.datetime:
 def monthly_feature_rows(
     spark: SparkSession,
     root: str,
-    as_of: dt.date | str,
-    run_ts: dt.datetime,
+    months: list[str] | None = None,
     k: int = 3,
     window: int = lags.WINDOW,
 ) -> DataFrame:
-    """The rows one monthly run writes (not yet stored)."""
-    month = archives.previous_month(as_of)
-    members = archives.first_csv_members(read_trip_files(spark, root)).where(F.col("month") == month)
-    raw = read_trips(spark, root).join(F.broadcast(members.select("source_file")), "source_file", "left_semi")
-    counts = materialize(series.hourly_counts(validate.trip_locations(raw)))
-    top = _top_by_rides(counts, k)
-    origin, last = series.spine_bounds(counts)
-    windows = lags.lag_features(series.dense_series(counts, keys=top), window=window, origin=origin)
-    newest = windows.where(F.col("target_hour") == last)
-    stamp = F.lit(run_hour(run_ts)).cast("timestamp")
+    """The rows the monthly runs write, for ``months`` (``yyyyMM``; all archived months if None).
+
+    All months are computed in one plan with the month as a grouping key:
+    each month's run reads its archive's first ``.csv`` member, counts kept
+    trips, densifies over that member's own hour range, ranks its k busiest
+    locations and keeps each one's newest full window.  Output columns are
+    the feature table's plus ``month``; ``pickup_hour`` is left to the caller.
+    """
+    members = archives.first_csv_members(read_trip_files(spark, root))
+    if months is not None:
+        members = members.where(F.col("month").isin(list(months)))
+    raw = read_trips(spark, root).join(F.broadcast(members), "source_file")
+    cells = validate.kept_trips(raw).select("month", "pickup_hour", "pickup_location_id")
+    counts = materialize(cells.groupBy("month", "pickup_hour", "pickup_location_id").agg(F.count(F.lit(1)).alias("rides")))
+    totals = counts.groupBy("month", "pickup_location_id").agg(F.sum("rides").cast("bigint").alias("rides"))
+    top = rank.top_k_per_group(totals, "month", "pickup_location_id", "rides", k)
+    dense = series.dense_series(counts, keys=top, group=("month",))
+    windows = lags.lag_features(dense, window=window, group=("month",))
+    last = counts.groupBy("month").agg(F.max("pickup_hour").alias("_last"))
+    newest = windows.join(last, "month").where(F.col("target_hour") == F.col("_last"))
     return newest.select(
-        "pickup_location_id",
-        stamp.alias("pickup_hour"),
-        *lags.feature_names(window),
-        "hour_of_day",
-        "day_of_week",
-        "target",
+        "month", "pickup_location_id", *lags.feature_names(window), "hour_of_day", "day_of_week", "target"
     )
 
 
+def run_hour_of_month(month) -> "F.Column":
+    """00:00 UTC on the first day of the month after ``month`` (a yyyyMM column): the backfill run time."""
+    start = F.add_months(F.to_date(month, "yyyyMM"), 1)
+    return F.make_timestamp(F.year(start), F.month(start), F.lit(1), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"))
+
+
+def _stamped(rows: DataFrame, stamp) -> DataFrame:
+    return rows.select("pickup_location_id", stamp.alias("pickup_hour"), *feature_table_schema().names[2:])
+
+
 def run_feature_job(
     spark: SparkSession, root: str, table: KeyedTable, as_of, run_ts: dt.datetime, k: int = 3, window: int = lags.WINDOW
 ) -> DataFrame:
     """Create the feature table if absent and upsert one monthly run; return the run's stored rows."""
+    stamp = F.lit(run_hour(run_ts)).cast("timestamp")
+    rows = _stamped(monthly_feature_rows(spark, root, [archives.previous_month(as_of)], k, window), stamp)
     table.create()
-    table.upsert(monthly_feature_rows(spark, root, as_of, run_ts, k, window))
-    return table.read().where(F.col("pickup_hour") == F.lit(run_hour(run_ts)).cast("timestamp"))
+    table.upsert(rows)
+    return table.read().where(F.col("pickup_hour") == stamp)
 
 
 def feature_job(
@@ -91,11 +106,17 @@ def feature_job(
 def feature_job_backfill(
     spark: SparkSession, root: str, k: int = 3, window: int = lags.WINDOW, output: str | None = None
 ) -> DataFrame:
-    """Replay the monthly run for every archived month, oldest first, each at 00:00 UTC of the next month."""
+    """Replay the monthly run for every archived month, oldest first, each at 00:00 UTC of the next month.
+
+    Every month's rows are computed together in one distributed plan and
+    stored once; each month's run then upserts its own rows, oldest first.
+    A run's keys carry its own run hour, so runs never replace each other and
+    a replay leaves the table unchanged.
+    """
     table = feature_table(spark, output or f"{new_workspace(spark, 'features')}/features")
-    months = sorted(r[0] for r in read_trip_files(spark, root).select("month").distinct().collect())
-    for month in months:
-        start = archives.next_month_start(month)
-        run_ts = dt.datetime(start.year, start.month, start.day, tzinfo=UTC)
-        run_feature_job(spark, root, table, start, run_ts, k, window)
+    table.create()
+    rows = materialize(monthly_feature_rows(spark, root, None, k, window))
+    stamped = rows.withColumn("_stamp", run_hour_of_month(F.col("month")))
+    for month in sorted(r[0] for r in read_trip_files(spark, root).select("month").distinct().collect()):
+        table.upsert(_stamped(stamped.where(F.col("month") == month), F.col("_stamp")))
     return table.read()

@@ -48,3 +48,20 @@ def test_holdout_split_share(spark, sf001):
     counts = {r["split"]: r["count"] for r in rows}
     total = sum(counts.values())
     assert abs(counts["test"] / total - 0.1) <= 0.03
+
+
+def test_backfill_equals_one_run_per_month(spark, sf001, tmp_path):
+    import datetime as dt
+
+    from ridecast.sources import archives
+    from ridecast.sources.tables import read_trip_files
+
+    months = sorted(r[0] for r in read_trip_files(spark, sf001).select("month").distinct().collect())
+    expected = []
+    for m in months:
+        start = archives.next_month_start(m)
+        run_ts = dt.datetime(start.year, start.month, start.day, tzinfo=dt.timezone.utc)
+        out = str(tmp_path / f"run-{m}")
+        expected += feature_runs.feature_job(spark, sf001, as_of=start, run_ts=run_ts, output=out).collect()
+    got = feature_runs.feature_job_backfill(spark, sf001, output=str(tmp_path / "backfill")).collect()
+    assert sorted(got) == sorted(expected) and len(got) == 3 * len(months)
