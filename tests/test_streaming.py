@@ -112,3 +112,17 @@ def test_zip_scan_reads_first_or_all_csv_members(spark, tmp_path):
     assert first[1].start_station_name == "multi\nline"
     everything = scan_archives(spark, str(folder), members="all")
     assert sorted(r.source_file for r in everything.collect()) == ["a.csv", "a.csv", "b.csv"]
+
+
+def test_csv_exports_keep_text_and_nulls(spark, tmp_path):
+    from ridecast.sources.csv_exports import read_trip_exports
+
+    row = ["x1", "classic_bike", "2024-01-01 00:10:00", "2024-01-01 00:20:00", '"Main St, North"', " 5905.14 ",
+           "", "", "40.1", "-73.9", "", "", "Member "]
+    blank = ["x2", "classic_bike", '""', "2024-01-01 00:20:00", "n", "", "", "", "", "", "", "", "member"]
+    (tmp_path / "202401-a.csv").write_bytes(_csv([row, blank]))
+    got = {r.ride_id: r for r in read_trip_exports(spark, str(tmp_path)).collect()}
+    assert got["x1"].start_station_id == " 5905.14 " and got["x1"].member_casual == "Member "
+    assert got["x1"].start_station_name == "Main St, North" and got["x1"].end_station_id is None
+    assert got["x2"].started_at == "" and got["x2"].start_station_id is None
+    assert got["x1"].source_file == "202401-a.csv"
