@@ -4,7 +4,6 @@ import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from ridecast.functions.time import utc_text
 from ridecast.operators import lags, rank, reports, series, validate

@@ -1,10 +1,8 @@
 """Streaming jobs on small landing folders built by the tests, with restarts between arrivals."""
 
 import datetime as dt
-import io
 import zipfile
 
-from pyspark.sql import functions as F
 
 from ridecast.operators import feature_log, reports, series, validate
 from ridecast.plans.ingest import read_kept, read_quarantine
