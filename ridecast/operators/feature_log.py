@@ -7,10 +7,13 @@ batch is a conflict and all its rows in that batch are rejected.  The current
 row of a key is its accepted row from the latest batch; a key with no
 accepted row is absent.
 
-All three steps (deduplicate, judge conflicts, pick the latest) need rows of
-one key together, so the log is hash-partitioned once by the key and every
-later step reuses that partitioning: one shuffle in total.  The key includes
-the hour, so a busy location is spread over many partitions.
+Each step is skew-safe on its own: deduplication is an aggregate that Spark
+combines map-side, so a huge group of retried copies costs one row per task
+before any shuffle; conflicts are judged over distinct rows per (key, batch);
+and the newest accepted row per key is a ``max_by`` aggregate, again combined
+map-side, so a key rewritten by very many batches never lands whole in one
+task.  Keys include the hour, so a busy location is spread over many
+partitions throughout.
 """
 
 from __future__ import annotations
@@ -35,7 +38,7 @@ FEATURE_COLUMNS = (
 
 def judged_log(log: DataFrame, keys=KEY, batch: str = BATCH) -> DataFrame:
     """Distinct log rows with ``conflicts`` = different rows of their key in their batch."""
-    distinct = log.repartition(*keys).dropDuplicates()
+    distinct = log.dropDuplicates()
     per_batch = Window.partitionBy(*keys, batch)
     return distinct.withColumn("conflicts", F.count(F.lit(1)).over(per_batch).cast("int"))
 
