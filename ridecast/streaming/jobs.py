@@ -5,9 +5,11 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from ridecast.functions.time import utc_date
 from ridecast.operators import feature_log, reports, series, validate
 from ridecast.plans.features import feature_table_schema
 from ridecast.plans.ingest import ingest_rows
@@ -24,12 +26,20 @@ COUNTS_SCHEMA = T.StructType(
         T.StructField("rides", T.LongType()),
     ]
 )
+LOG_STORE_SCHEMA = T.StructType(
+    FEATURE_LOG_SCHEMA.fields
+    + [T.StructField("batch_id", T.LongType()), T.StructField("event_month", T.DateType())]
+)
 SNAPSHOT_SCHEMA = T.StructType(
     PREDICTIONS_SCHEMA.fields
     + [T.StructField("position", T.IntegerType()), T.StructField("as_of", T.StringType())]
 )
 
 
+def _month(ts) -> "F.Column":
+    return F.trunc(utc_date(ts), "MM")
+
+
 def landing_stream(spark: SparkSession, folder: str, schema: T.StructType, max_files: int | None = None) -> DataFrame:
     """Parquet files appearing in ``folder`` or its sub-folders as a stream of rows (oldest files first)."""
     reader = spark.readStream.schema(schema).format("parquet").option("recursiveFileLookup", "true")
@@ -101,8 +111,9 @@ def feature_table_stream(spark: SparkSession, landing: str, output: str, checkpo
     """Keep the current feature table up to date from insert-log rows as they land.
 
     Each micro-batch appends its distinct rows to ``output/log`` under its own
-    batch id (a replayed batch overwrites its own folder), then recomputes the
-    current row of only the keys it touched from their whole log, with the
+    batch id (a replayed batch overwrites its own folder), partitioned by the
+    month of their hour, then recomputes the current row of only the keys it
+    touched from their whole log (reading only those months), with the
     same rules as the batch job: conflicts inside a write batch are rejected
     (and kept in ``output/rejects``), and a late batch with an older
     ``written_at`` never displaces a newer accepted row.
@@ -119,11 +130,12 @@ def feature_table_stream(spark: SparkSession, landing: str, output: str, checkpo
     )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*FEATURE_LOG_SCHEMA.names).dropDuplicates()
-        rows.write.mode("overwrite").parquet(f"{log_path}/batch_id={batch_id}")
-        keys = rows.select(*feature_log.KEY).distinct()
-        log = spark.read.schema(FEATURE_LOG_SCHEMA).parquet(log_path)
-        touched = log.join(keys, list(feature_log.KEY), "left_semi")
+        rows = batch.select(*FEATURE_LOG_SCHEMA.names).dropDuplicates().withColumn("event_month", _month(F.col("pickup_hour")))
+        rows.write.mode("overwrite").partitionBy("event_month").parquet(f"{log_path}/batch_id={batch_id}")
+        keys = rows.select(*feature_log.KEY, "event_month").distinct()
+        months = [r[0] for r in keys.select("event_month").distinct().collect()]
+        log = spark.read.schema(LOG_STORE_SCHEMA).parquet(log_path).where(F.col("event_month").isin(months))
+        touched = log.join(keys, [*feature_log.KEY, "event_month"], "left_semi").select(*FEATURE_LOG_SCHEMA.names)
         touched = touched.persist()
         try:
             current.replace_keys(keys, feature_log.current_table(touched))
