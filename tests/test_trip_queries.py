@@ -57,3 +57,9 @@ def test_approx_active_locations_within_error(spark, sf001):
     for r in exact.collect():
         assert got[r["month"]]["kept"] == r["kept"]
         assert abs(got[r["month"]]["approx_locations"] - r["n"]) <= 0.05 * r["n"]
+
+
+def test_ingest_rerun_replaces_months(spark, sf001, tmp_path):
+    out = str(tmp_path / "trips")
+    first = trips.trips_ingest(spark, sf001, output=out).count()
+    assert trips.trips_ingest(spark, sf001, output=out).count() == first
