@@ -100,6 +100,12 @@ def dense_series(
         lo, hi = spine_bounds(counts, hour)
     if keys is not None:
         cells = cells.join(F.broadcast(keys.select(*group, key).distinct()), [*group, key], "left_semi")
+    # The cells are small but expand into the whole grid, so the partition
+    # count is fixed from the session's shuffle setting rather than left to
+    # adaptive coalescing, which would size it by the cells alone and run the
+    # expansion and any later window in a handful of tasks.
+    partitions = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cells = cells.repartition(partitions, *group, key)
     w = Window.partitionBy(*group, key).orderBy(hour)
     one_hour = F.expr(ONE_HOUR)
     start = F.when(F.lag(hour).over(w).isNull(), lo).otherwise(F.col(hour))
