@@ -1,10 +1,14 @@
 """Read trip rows straight from zipped monthly export archives.
 
 Spark cannot split a ZIP archive, so archives are the unit of parallelism:
-``binaryFile`` lists them and (at archive sizes of hundreds of megabytes)
-gives each one its own task; ``mapInPandas`` opens the archive in that task
-and streams its members record by record in Arrow batches, so no member is
-ever held whole as text.  Records are parsed by Spark's own CSV parser
+``binaryFile`` lists them (with the content column pruned, so nothing is
+read yet) and packs them into tasks by size, which gives each large archive
+its own task.  ``mapInPandas`` then opens the archive in that task as a
+seekable file through ``pyarrow.fs`` (local, HDFS, S3, GCS paths) and
+streams its members record by record in Arrow batches, so neither an
+archive nor a member is ever held whole in memory.  ``read="content"``
+instead ships each archive's bytes inside the ``binaryFile`` row, for file
+systems pyarrow cannot open (limited to 2 GB per archive).  Records are parsed by Spark's own CSV parser
 (``from_csv``) on the JVM side, keeping an unquoted empty field as null and a
 quoted ``""`` as empty text.
 
@@ -79,34 +83,56 @@ def _member_batches(archive: str, name: str, handle):
         yield pd.DataFrame({"archive": archive, "source_file": name, "record": range(number - len(batch) + 1, number + 1), "text": batch})
 
 
-def _decoder(members: str):
+def _open_archive(path: str):
+    """A seekable handle on the archive at ``path`` (a Hadoop-style URI or a local path)."""
+    from pyarrow import fs
+
+    if path.startswith("file:"):
+        local = "/" + path[len("file:"):].lstrip("/")
+        return fs.LocalFileSystem().open_input_file(local)
+    filesystem, inner = fs.FileSystem.from_uri(path)
+    return filesystem.open_input_file(inner)
+
+
+def _archive_batches(archive: str, source, members: str):
+    with zipfile.ZipFile(source) as zf:
+        names = [n for n in zf.namelist() if n.endswith(".csv")]
+        if members == "first":
+            names = names[:1]
+        for name in names:
+            with zf.open(name) as handle:
+                yield from _member_batches(archive, name, handle)
+
+
+def _decoder(members: str, read: str):
     def decode(batches):
         for pdf in batches:
-            for path, content in zip(pdf["path"], pdf["content"]):
-                archive = os.path.basename(path)
-                with zipfile.ZipFile(io.BytesIO(content)) as zf:
-                    names = [n for n in zf.namelist() if n.endswith(".csv")]
-                    if members == "first":
-                        names = names[:1]
-                    for name in names:
-                        with zf.open(name) as handle:
-                            yield from _member_batches(archive, name, handle)
+            if read == "content":
+                for path, content in zip(pdf["path"], pdf["content"]):
+                    yield from _archive_batches(os.path.basename(path), io.BytesIO(content), members)
+            else:
+                for path in pdf["path"]:
+                    with _open_archive(path) as handle:
+                        yield from _archive_batches(os.path.basename(path), handle, members)
 
     return decode
 
 
-def archive_records(spark: SparkSession, folder: str, members: str = "first") -> DataFrame:
+def archive_records(spark: SparkSession, folder: str, members: str = "first", read: str = "stream") -> DataFrame:
     """Raw CSV records of the ``.zip`` archives in ``folder``: archive, member, record number, text."""
     if members not in ("first", "all"):
         raise ValueError("members is 'first' or 'all'")
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(folder).select("path", "content")
-    return files.mapInPandas(_decoder(members), RECORDS_SCHEMA)
+    if read not in ("stream", "content"):
+        raise ValueError("read is 'stream' or 'content'")
+    listing = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(folder)
+    files = listing.select("path", "content") if read == "content" else listing.select("path")
+    return files.mapInPandas(_decoder(members, read), RECORDS_SCHEMA)
 
 
-def scan_archives(spark: SparkSession, folder: str, members: str = "first") -> DataFrame:
+def scan_archives(spark: SparkSession, folder: str, members: str = "first", read: str = "stream") -> DataFrame:
     """Trip rows of the archives with every CSV field as text, plus archive, member and record number."""
     text_schema = ", ".join(f"{c} STRING" for c in CSV_COLUMNS)
-    records = archive_records(spark, folder, members)
+    records = archive_records(spark, folder, members, read)
     # Unquoted empty fields come back from the CSV parser as ``nullValue`` and
     # quoted "" as empty text; a NUL sentinel keeps the two apart.
     options = {"nullValue": "\u0000"}

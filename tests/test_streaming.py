@@ -110,6 +110,8 @@ def test_zip_scan_reads_first_or_all_csv_members(spark, tmp_path):
     assert first[1].start_station_name == "multi\nline"
     everything = scan_archives(spark, str(folder), members="all")
     assert sorted(r.source_file for r in everything.collect()) == ["a.csv", "a.csv", "b.csv"]
+    shipped = scan_archives(spark, str(folder), members="all", read="content")
+    assert sorted(everything.collect()) == sorted(shipped.collect())
 
 
 def test_csv_exports_keep_text_and_nulls(spark, tmp_path):
