@@ -72,10 +72,3 @@ def lag_features(
         day_of_week(F.col(target_name)).alias("day_of_week"),
         "target",
     )
-
-
-def latest_windows(features: DataFrame, key: str = "pickup_location_id", hour: str = "target_hour") -> DataFrame:
-    """Each location's row with the greatest target hour (a per-key max_by aggregate)."""
-    cols = [c for c in features.columns if c != key]
-    newest = features.groupBy(key).agg(F.max_by(F.struct(*cols), F.col(hour)).alias("_row"))
-    return newest.select(key, *[F.col(f"_row.{c}").alias(c) for c in cols])

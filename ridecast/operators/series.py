@@ -27,20 +27,17 @@ def hourly_counts(trips: DataFrame, hour: str = HOUR, key: str = KEY) -> DataFra
     return trips.groupBy(hour, key).agg(F.count(F.lit(1)).alias("rides"))
 
 
-def time_bounds(counts: DataFrame, hour: str = HOUR) -> DataFrame:
-    """One row: first and last hour and the number of hours between them, both included."""
-    first, last = F.min(hour), F.max(hour)
-    return counts.agg(first.alias("first_hour"), last.alias("last_hour")).select(
-        "first_hour",
-        "last_hour",
-        F.coalesce(
-            (
-                (F.col("last_hour") - F.col("first_hour")).cast("interval hour").cast("bigint")
-                + F.lit(1)
-            ),
-            F.lit(0),
-        ).alias("hours"),
+def time_bounds(trips: DataFrame, hour: str = HOUR) -> DataFrame:
+    """One row: first and last hour, whole hours between them (both included) and the row count.
+
+    With no rows the hours are null and ``hours`` is 0.
+    """
+    b = trips.agg(F.min(hour).alias("first_hour"), F.max(hour).alias("last_hour"), F.count(F.lit(1)).alias("kept"))
+    hours = F.coalesce(
+        (F.col("last_hour") - F.col("first_hour")).cast("interval hour").cast("bigint") + F.lit(1),
+        F.lit(0).cast("bigint"),
     )
+    return b.select("first_hour", "last_hour", hours.alias("hours"), "kept")
 
 
 def hour_sequence(first, last):

@@ -85,13 +85,7 @@ def hourly_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def trip_time_bounds(spark: SparkSession, root: str) -> DataFrame:
     """First and last trip hour, hours between them (both included) and kept rows."""
-    cells = _kept_cells(spark, root)
-    b = cells.agg(F.min(HOUR).alias("first_hour"), F.max(HOUR).alias("last_hour"), F.count(F.lit(1)).alias("kept"))
-    hours = F.coalesce(
-        (F.col("last_hour") - F.col("first_hour")).cast("interval hour").cast("bigint") + F.lit(1),
-        F.lit(0).cast("bigint"),
-    )
-    return b.select("first_hour", "last_hour", hours.alias("hours"), "kept")
+    return series.time_bounds(_kept_cells(spark, root))
 
 
 def hour_spine(spark: SparkSession, root: str) -> DataFrame:

@@ -218,3 +218,10 @@ def test_archive_summary_first_csv(spark):
     )
     got = {r.archive: (r.first_member, r.csv_members) for r in archives.archive_summary(listing).collect()}
     assert got == {"a.zip": ("a.csv", 2), "b.zip": (None, 0)}
+
+
+def test_time_bounds_without_kept_rows(spark):
+    raw = _trips(spark, [(None, f"{DAY} 01:00:00", "5905"), (f"{DAY} 01:00:00", "junk", "5905")])
+    row = series.time_bounds(validate.trip_locations(raw)).first()
+    assert (row.first_hour, row.last_hour, row.hours, row.kept) == (None, None, 0, 0)
+    assert series.hour_spine(series.hourly_counts(validate.trip_locations(raw))).count() == 0
