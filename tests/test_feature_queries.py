@@ -65,3 +65,19 @@ def test_backfill_equals_one_run_per_month(spark, sf001, tmp_path):
         expected += feature_runs.feature_job(spark, sf001, as_of=start, run_ts=run_ts, output=out).collect()
     got = feature_runs.feature_job_backfill(spark, sf001, output=str(tmp_path / "backfill")).collect()
     assert sorted(got) == sorted(expected) and len(got) == 3 * len(months)
+
+
+def test_predictions_pivot_matches_long_table(spark, sf001):
+    wide = predictions.predictions_pivot(spark, sf001).collect()
+    long = predictions.read_predictions(spark, sf001).collect()
+    want = {(r.prediction_time, str(r.location_id)): r.predicted_rides for r in long}
+    locations = {str(r.location_id) for r in long}
+    got = {}
+    for row in wide:
+        d = row.asDict()
+        assert set(d) == locations | {"prediction_time"}
+        for loc in locations:
+            if d[loc] is not None:
+                got[(d["prediction_time"], loc)] = d[loc]
+    assert got == want
+    assert len(wide) == len({r.prediction_time for r in long})
