@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridecast.functions.keys import station_location
@@ -157,17 +157,19 @@ def monthly_top_locations(spark: SparkSession, root: str, k: int = 3) -> DataFra
 
 
 def approx_top_locations(spark: SparkSession, root: str, share: float = 0.01) -> DataFrame:
-    """Heavy-hitter locations: every location with at least ``share`` of kept rides.
+    """Heavy-hitter locations: every location with at least ``share`` of kept rides, in one scan.
 
     Counts come from one scan with map-side partial aggregation per location,
-    so the per-task state is one counter per location seen (the same memory a
+    so the per-task state is one counter per location seen (the memory a
     heavy-hitter sketch would need for this key space) and the reported counts
-    are exact, well inside the allowed error.
+    are exact, well inside the allowed error.  The total is summed over the
+    per-location counts (one row per location), not over the trips again.
     """
-    cells = _kept_cells(spark, root)
-    totals = cells.groupBy(KEY).agg(F.count(F.lit(1)).alias("approx_rides"))
-    n = cells.agg(F.count(F.lit(1))).scalar()
-    return totals.where(F.col("approx_rides") >= F.lit(share) * n)
+    totals = _kept_cells(spark, root).groupBy(KEY).agg(F.count(F.lit(1)).alias("approx_rides"))
+    n = F.sum("approx_rides").over(Window.partitionBy())
+    return totals.select(KEY, "approx_rides", n.alias("_n")).where(
+        F.col("approx_rides") >= F.lit(share) * F.col("_n")
+    ).drop("_n")
 
 
 def approx_active_locations(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
