@@ -54,7 +54,10 @@ def monthly_feature_rows(
     members = archives.first_csv_members(read_trip_files(spark, root))
     if months is not None:
         members = members.where(F.col("month").isin(list(months)))
-    raw = read_trips(spark, root).join(F.broadcast(members), "source_file")
+    # One member per archive: a short list, turned into a filter the parquet
+    # scan applies itself (row groups of other files are skipped).
+    names = [r.source_file for r in members.select("source_file").collect()]
+    raw = read_trips(spark, root).where(F.col("source_file").isin(names)).join(F.broadcast(members), "source_file")
     cells = validate.kept_trips(raw).select("month", "pickup_hour", "pickup_location_id")
     counts = materialize(cells.groupBy("month", "pickup_hour", "pickup_location_id").agg(F.count(F.lit(1)).alias("rides")))
     totals = counts.groupBy("month", "pickup_location_id").agg(F.sum("rides").cast("bigint").alias("rides"))

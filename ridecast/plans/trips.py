@@ -206,10 +206,12 @@ def archive_member_scan(spark: SparkSession, root: str) -> DataFrame:
 
 def previous_month_trips(spark: SparkSession, root: str, as_of: dt.date | str = "2024-07-15") -> DataFrame:
     """Raw trip rows of the archives covering the calendar month before ``as_of``."""
-    members = archives.members_of_month(read_trip_files(spark, root), archives.previous_month(as_of))
-    return read_trips(spark, root).join(members, "source_file").select(
-        *[c for c in read_trips(spark, root).columns], "month"
-    )
+    month = archives.previous_month(as_of)
+    members = archives.members_of_month(read_trip_files(spark, root), month)
+    # The month's members are a short list; as a literal filter it reaches the parquet scan.
+    names = [r.source_file for r in members.select("source_file").collect()]
+    raw = read_trips(spark, root)
+    return raw.where(F.col("source_file").isin(names)).select(*raw.columns, F.lit(month).alias("month"))
 
 
 def location_hour_profile(spark: SparkSession, root: str) -> DataFrame:
