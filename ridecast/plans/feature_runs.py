@@ -63,9 +63,15 @@ def monthly_feature_rows(
     totals = counts.groupBy("month", "pickup_location_id").agg(F.sum("rides").cast("bigint").alias("rides"))
     top = rank.top_k_per_group(totals, "month", "pickup_location_id", "rides", k)
     dense = series.dense_series(counts, keys=top, group=("month",))
-    windows = lags.lag_features(dense, window=window, group=("month",))
     last = counts.groupBy("month").agg(F.max("pickup_hour").alias("_last"))
-    newest = windows.join(last, "month").where(F.col("target_hour") == F.col("_last"))
+    # Only each month's last window is kept, so only its final window + 1
+    # hours feed the lag window; counting positions within that tail still
+    # drops months whose file spans window hours or fewer.
+    tail = dense.join(F.broadcast(last), "month").where(
+        F.col("pickup_hour") >= F.col("_last") - F.make_dt_interval(F.lit(0), F.lit(window))
+    )
+    windows = lags.lag_features(tail.drop("_last"), window=window, group=("month",))
+    newest = windows.join(F.broadcast(last), "month").where(F.col("target_hour") == F.col("_last"))
     return newest.select(
         "month", "pickup_location_id", *lags.feature_names(window), "hour_of_day", "day_of_week", "target"
     )

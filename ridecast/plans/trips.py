@@ -145,8 +145,11 @@ def top_location_lag_features(spark: SparkSession, root: str, k: int = 3, window
 def latest_lag_windows(spark: SparkSession, root: str, window: int = lags.WINDOW) -> DataFrame:
     """Each location's newest complete lag window over all trips."""
     counts = _stored_counts(spark, root)
-    _, last = series.spine_bounds(counts)
-    return _all_lag_features(counts, window).where(F.col("target_hour") == last)
+    first, last = series.spine_bounds(counts)
+    # Only the last window is kept, so only the final window + 1 hours feed
+    # the lag window (a filter Catalyst cannot push below the window itself).
+    tail = series.dense_series(counts).where(F.col(HOUR) >= last - F.make_dt_interval(F.lit(0), F.lit(window)))
+    return lags.lag_features(tail, window=window, origin=first).where(F.col("target_hour") == last)
 
 
 def monthly_top_locations(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
