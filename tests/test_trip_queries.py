@@ -63,3 +63,15 @@ def test_ingest_rerun_replaces_months(spark, sf001, tmp_path):
     out = str(tmp_path / "trips")
     first = trips.trips_ingest(spark, sf001, output=out).count()
     assert trips.trips_ingest(spark, sf001, output=out).count() == first
+
+
+def test_previous_month_trips_for_another_date(spark, sf001):
+    from compare import connect
+
+    got = trips.previous_month_trips(spark, sf001, as_of="2024-03-31")
+    want = connect(sf001).execute(
+        "SELECT count(*) FROM trips WHERE source_file IN (SELECT member FROM trip_files WHERE month = '202402')"
+    ).fetchone()[0]
+    assert got.count() == want > 0
+    assert {r.month for r in got.select("month").distinct().collect()} == {"202402"}
+    assert trips.previous_month_trips(spark, sf001, as_of="2024-01-15").count() == 0
