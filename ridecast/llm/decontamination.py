@@ -32,34 +32,41 @@ UNITS = (
 
 
 def _words(text: Column) -> Column:
-    return F.regexp_replace(text, r"[ \t-\r]+", " ")
+    return F.regexp_replace(text, r"[\t-\r][ \t-\r]*| [ \t-\r]+", " ")
 
 
 def template(text: Column) -> Column:
-    """The text with ``#`` for words that hold a digit, ``~`` for units after them and ``@`` for names.
+    """The text with ``#`` for words from their first digit on, ``~`` for units after them and ``@`` for names.
 
     A name is a capitalised word inside a sentence.  The number of words stays;
     case and punctuation are dropped from the others.
     """
-    text = F.regexp_replace(text, r"(?<! )[^ \d]*+\d[^ ]*+|(?<= )[^ \d]*+\d[^ ]*+", "#")
-    text = F.regexp_replace(text, rf"(?i)(?<=# )(?:{UNITS})\b", "~")
-    text = F.regexp_replace(text, r"(?<=[^.!?:; ] )\p{Lu}\p{Ll}+", "@")
+    text = F.regexp_replace(text, r"\d(?:[^ ]*[^ .,;:!?])?", "#")
+    text = F.regexp_replace(text, rf"# (?i:{UNITS})\b", "# ~")
+    text = F.regexp_replace(text, r"\p{Lu}(?<=[^.!?:; ] .)\p{Ll}+", "@")
     return F.lower(F.regexp_replace(text, r"[.,;:!?\"()]+(?= |$)", ""))
 
 
 def _windows(table: DataFrame, key: str, text: str, stride: int, *more: Column) -> DataFrame:
-    """Every ``stride``-th window of the texts: ``key``, ``at`` (its first word, from 1), ``code`` of its template, ``values``."""
-    plain = table.select(F.col(key).alias("key"), _words(F.col(text)).alias("text")).where("key is not null and text is not null")
-    split = plain.select("key", F.split("text", " ").alias("plain"), F.split(template(F.col("text")), " ").alias("template"))
-    split = split.where(F.size("plain") >= WINDOW)
-    starts = F.sequence(F.lit(1), F.size("plain") - WINDOW + 1, F.lit(stride))
+    """Every ``stride``-th window of the texts: ``key``, ``at`` (its first word, from 0), ``code`` of its template, ``plain`` words.
+
+    The texts are cut into blocks of ``stride`` words, which windows put together.
+    """
+    table = table.where(F.col(key).isNotNull() & F.col(text).isNotNull())
+    plain = table.select(F.col(key).alias("key"), _words(F.col(text)).alias("text"))
+    blocks = lambda words: F.regexp_extract_all(F.concat(words, F.lit(" ")), F.lit(rf"(?:[^ ]*+ ){{{stride}}}"), F.lit(0))
+    cut = plain.select("key", "text", blocks(F.col("text")).alias("plain"), blocks(template(F.col("text"))).alias("template"))
+    parts = WINDOW // stride
+    together = lambda column, j: F.concat(*(F.get(column, j + k) for k in range(parts)))
+    # a filter on the size would cut the blocks twice
+    starts = F.when(F.size("plain") >= parts, F.sequence(F.lit(0), F.size("plain") - parts))
     window = F.transform(
         starts,
-        lambda i: F.struct(
-            i.alias("at"), F.xxhash64(F.slice("template", i, WINDOW)).alias("code"), F.slice("plain", i, WINDOW).alias("values")
+        lambda j: F.struct(
+            (j * stride).alias("at"), F.xxhash64(together("template", j)).alias("code"), together("plain", j).alias("plain_words")
         ),
     )
-    return split.select("key", *more, F.inline(window))
+    return cut.select("key", *more, F.inline(window))
 
 
 def find_leaks(
@@ -72,18 +79,21 @@ def find_leaks(
     document, 0 for a plain copy.  One row per document and item.  Texts and
     items that are null or shorter than 8 words match nothing.
     """
+    placeholder = lambda word: F.substring(word, -1, 1).isin("#", "~", "@")
     items = _windows(benchmark, item_id, text, 1, F.size("plain").alias("words"), F.col("template"))
-    placeholder = lambda word: F.substring(word, 1, 1).isin("#", "~", "@")
-    slots = F.slice("template", F.col("at"), WINDOW)
-    items = items.select(F.col("key").alias("item_id"), "words", F.col("at").alias("item_at"), "code", slots.alias("slots"), F.col("values").alias("item_values"))
+    items = items.select(
+        F.col("key").alias("item_id"), "words", F.col("at").alias("item_at"), "code",
+        F.transform(F.slice("template", F.col("at") + 1, WINDOW), F.rtrim).alias("slots"), F.split("plain_words", " ").alias("item_values"),
+    )
     # windows that are mostly placeholders would match anything
     items = stored(items.where(F.size(F.filter("slots", placeholder)) <= WINDOW // 2).distinct(), "benchmark-windows")
     count, shortest = items.agg(F.count("*"), F.min("words")).first()
-    stride = max(1, min(STRIDE, (shortest or WINDOW) - WINDOW + 1))
+    # blocks must be short enough for the shortest item, and fill a window
+    stride = next(size for size in (STRIDE, 2, 1) if size == 1 or (shortest or WINDOW) >= WINDOW + size - 1)
     if count <= BROADCAST_WINDOWS:
         items = F.broadcast(items)
     hits = _windows(docs, doc_id, text, stride).withColumnRenamed("key", "doc_id").join(items, "code")
-    pairs = F.filter(F.arrays_zip("slots", "item_values", "values"), lambda x: placeholder(x["slots"]))
+    pairs = F.filter(F.arrays_zip("slots", "item_values", F.split("plain_words", " ").alias("values")), lambda x: placeholder(x["slots"]))
     pairs = F.transform(pairs, lambda x: F.struct(x["item_values"].alias("item"), x["values"].alias("doc")))
     found = hits.groupBy("doc_id", "item_id", "words", (F.col("at") - F.col("item_at")).alias("shift")).agg(
         F.count("*").alias("windows"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs")

@@ -46,7 +46,7 @@ def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     A text with fewer than ``size`` words has one shingle, all its words; one
     without words has none.
     """
-    words = w.split_words(texts, lower=True)
+    words = w.split_words(texts, w.LOWER)
     codes, count = w.word_codes(words), np.diff(words.first)
     sizes = np.where(count >= size, count - size + 1, np.minimum(count, 1))
     bounds = np.concatenate([[0], np.cumsum(sizes)])

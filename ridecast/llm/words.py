@@ -23,6 +23,10 @@ SEPARATOR[[9, 10, 11, 12, 13, 32]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
+#: Also turns ASCII punctuation into spaces.
+PLAIN = LOWER.copy()
+PLAIN[[*range(33, 48), *range(58, 65), *range(91, 97), *range(123, 127)]] = 32
+
 _BLOCK = 1 << 17
 _BASE = 0x9E3779B97F4A7C15 | 1
 _LETTERS = np.random.default_rng(20240229).integers(1, 1 << 63, 256).astype(np.uint64)
@@ -53,15 +57,15 @@ def chunks(batches: Iterable[pa.RecordBatch], column: int, size: int = 1 << 21)
             at = to
 
 
-def split_words(texts: pa.Array, lower: bool = False) -> Words:
-    """Find the words of every text; a null text has none."""
+def split_words(texts: pa.Array, table: np.ndarray | None = None) -> Words:
+    """Find the words of every text, after mapping its bytes by ``table``; a null text has none."""
     nothing, space = pa.scalar("", pa.large_string()), pa.scalar(" ", pa.large_string())
     joined = pc.binary_join_element_wise(pc.fill_null(texts.cast(pa.large_string()), nothing), nothing, space)
     offsets = np.frombuffer(joined.buffers()[1], np.int64)[joined.offset : joined.offset + len(joined) + 1]
     data = np.frombuffer(joined.buffers()[2], np.uint8) if joined.buffers()[2] else np.zeros(0, np.uint8)
     data = data[offsets[0] : offsets[-1]]
-    if lower:
-        data = LOWER[data]
+    if table is not None:
+        data = table[data]
     inside = np.concatenate([[False], ~SEPARATOR[data]])
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     bounds = offsets - offsets[0]
