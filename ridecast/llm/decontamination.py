@@ -83,7 +83,7 @@ def find_leaks(
     items = _windows(benchmark, item_id, text, 1, F.size("plain").alias("words"), F.col("template"))
     items = items.select(
         F.col("key").alias("item_id"), "words", F.col("at").alias("item_at"), "code",
-        F.transform(F.slice("template", F.col("at") + 1, WINDOW), F.rtrim).alias("slots"), F.split("plain_words", " ").alias("item_values"),
+        F.transform(F.slice("template", F.col("at") + 1, WINDOW), lambda word: F.rtrim(word)).alias("slots"), F.split("plain_words", " ").alias("item_values"),
     )
     # windows that are mostly placeholders would match anything
     items = stored(items.where(F.size(F.filter("slots", placeholder)) <= WINDOW // 2).distinct(), "benchmark-windows")
