@@ -67,12 +67,20 @@ class ModelRegistry:
         return self.spark.read.schema(RUNS_SCHEMA).parquet(self.runs_path)
 
     def seed(self, runs: DataFrame) -> None:
-        """Start the registry from existing runs (for example an exported registry table)."""
+        """Start an absent registry from existing runs (for example an exported registry table)."""
+        if path_exists(self.spark, f"{self.runs_path}/_SUCCESS"):
+            return
         runs.select(*RUNS_SCHEMA.names).write.mode("overwrite").parquet(self.runs_path)
 
     def next_version(self, name: str) -> int:
-        latest = self.runs().where(F.col("name") == name).agg(F.max("version")).first()[0]
-        return 1 + (latest or 0)
+        """One more than the greatest registered version; the number of an interrupted save stays unused."""
+        version = 1 + (self.latest_version(name) or 0)
+        while path_exists(self.spark, self.model_path(name, version)):
+            version += 1
+        return version
+
+    def latest_version(self, name: str) -> int | None:
+        return self.runs().where(F.col("name") == name).agg(F.max("version")).first()[0]
 
     def versions(self, name: str) -> DataFrame:
         return self.runs().where(F.col("name") == name).orderBy("version")

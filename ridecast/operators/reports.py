@@ -75,8 +75,8 @@ def pivot_series(preds: DataFrame, keys: list | None = None) -> DataFrame:
     """Wide table: one row per prediction time, one column per location (null where absent).
 
     A duplicated (location, time) pair fails the job instead of being folded
-    into one cell.  Without ``keys`` the column set is every stored location,
-    found by a distinct scan (Spark caps it at ``spark.sql.pivotMaxValues``).
+    into one cell.  Without ``keys`` there is a column for every stored location,
+    in ascending order; only their distinct ids pass through the driver.
     """
     counted = preds.groupBy(TIME, KEY).agg(
         F.count(F.lit(1)).alias("_n"), F.max(VALUE).alias("_v")
@@ -88,6 +88,8 @@ def pivot_series(preds: DataFrame, keys: list | None = None) -> DataFrame:
         .otherwise(F.col("_v"))
         .alias(VALUE),
     )
-    grouped = checked.groupBy(TIME)
-    pivoted = grouped.pivot(KEY, keys) if keys is not None else grouped.pivot(KEY)
-    return pivoted.agg(F.first(VALUE))
+    if keys is None:
+        keys = [row[0] for row in preds.select(KEY).where(F.col(KEY).isNotNull()).distinct().orderBy(KEY).collect()]
+    if not keys:
+        return checked.select(TIME).distinct()
+    return checked.groupBy(TIME).pivot(KEY, keys).agg(F.first(VALUE))

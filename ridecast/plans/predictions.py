@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ridecast.operators import reports
-from ridecast.session import new_workspace
+from ridecast.plans.trips import hourly_counts
+from ridecast.session import materialize, new_workspace
 from ridecast.sources.store import KeyedTable
 from ridecast.sources.tables import read_table
 
@@ -84,3 +85,29 @@ def model_info_report(spark: SparkSession, root: str, name: str = "bike_demand_g
         inputs.alias("input_count"),
         "created_at",
     ).orderBy("version")
+
+
+def prediction_accuracy_report(spark: SparkSession, root: str, zone: str = "America/New_York") -> DataFrame:
+    """Every stored prediction beside the rides that started in its target hour, with the mean errors of its location and run.
+
+    A prediction is for the local hour of its run.  An hour without trips at the
+    location counts 0 rides; outside the hours that the trips cover the count is
+    unknown, and the means skip the row.
+    """
+    counts = materialize(hourly_counts(spark, root))
+    first, last = counts.agg(F.min("pickup_hour"), F.max("pickup_hour")).first()
+    # the instant as UTC wall clock, moved to the zone's wall clock; neither depends on the session's zone
+    epoch = F.unix_micros("prediction_time")
+    utc = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=(epoch / 1000000).cast("decimal(18,6)"))
+    local = F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
+    hour = F.make_timestamp_ntz(F.year(local), F.month(local), F.dayofmonth(local), F.hour(local), F.lit(0), F.lit(0))
+    preds = read_predictions(spark, root).withColumn("target_hour", hour)
+    rides = counts.select(F.col("pickup_location_id").alias("location_id"), F.col("pickup_hour").alias("target_hour"), F.col("rides").cast("long").alias("rides"))
+    covered = F.col("target_hour").between(F.lit(first).cast("timestamp_ntz"), F.lit(last).cast("timestamp_ntz"))
+    joined = preds.join(rides, ["location_id", "target_hour"], "left").withColumn("actual_rides", F.when(covered, F.coalesce("rides", F.lit(0))))
+    joined = joined.withColumn("error", F.col("predicted_rides") - F.col("actual_rides"))
+    by_location = joined.groupBy("location_id").agg(F.avg(F.abs("error")).alias("location_mae"))
+    by_run = joined.groupBy("prediction_time").agg(F.avg(F.abs("error")).alias("run_mae"))
+    return joined.join(by_location, "location_id").join(by_run, "prediction_time").select(
+        "location_id", "prediction_time", "target_hour", "predicted_rides", "actual_rides", "error", "location_mae", "run_mae"
+    )

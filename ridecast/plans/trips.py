@@ -165,14 +165,12 @@ def approx_top_locations(spark: SparkSession, root: str, share: float = 0.01) ->
     Counts come from one scan with map-side partial aggregation per location,
     so the per-task state is one counter per location seen (the memory a
     heavy-hitter sketch would need for this key space) and the reported counts
-    are exact, well inside the allowed error.  The total is summed over the
-    per-location counts (one row per location), not over the trips again.
+    are exact, well inside the allowed error.  The total is the sum of the same
+    counts, which are stored first, so the trips are read once.
     """
-    totals = _kept_cells(spark, root).groupBy(KEY).agg(F.count(F.lit(1)).alias("approx_rides"))
-    n = F.sum("approx_rides").over(Window.partitionBy())
-    return totals.select(KEY, "approx_rides", n.alias("_n")).where(
-        F.col("approx_rides") >= F.lit(share) * F.col("_n")
-    ).drop("_n")
+    totals = materialize(_kept_cells(spark, root).groupBy(KEY).agg(F.count(F.lit(1)).alias("approx_rides")))
+    total = totals.agg(F.sum("approx_rides")).first()[0] or 0
+    return totals.where(F.col("approx_rides") >= F.lit(share) * F.lit(total))
 
 
 def approx_active_locations(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:

@@ -80,13 +80,14 @@ class KeyedTable:
             raise DuplicateKeyError(f"batch repeats a key of {list(self.keys)}; nothing was written")
 
     def _by_partition(self, df: DataFrame) -> DataFrame:
-        """Cluster rows by partition value so each written partition gets few, full files."""
-        return df.repartition(PARTITION)
+        """Cluster rows by partition value into few, full files; Spark splits a large partition over several tasks."""
+        return df.hint("rebalance", PARTITION)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table with ``rows``."""
         staged = self._by_partition(self._with_partition(rows))
-        staged.write.mode("overwrite").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).partitionBy(PARTITION).parquet(self.path)
+        writer = staged.write.mode("overwrite").option("partitionOverwriteMode", "static").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+        writer.partitionBy(PARTITION).parquet(self.path)
 
     def upsert(self, batch: DataFrame) -> None:
         """Insert ``batch``; a stored row with the same key is replaced.
@@ -113,7 +114,8 @@ class KeyedTable:
         stored = self.spark.read.schema(self._stored_schema()).parquet(self.path)
         key_dates = keys.select(*self.keys, self._event_date(F.col(self.event_time)).alias(PARTITION))
         dates = key_dates.select(PARTITION).union(staged_batch.select(PARTITION)).distinct()
-        touched = stored.join(F.broadcast(dates), PARTITION, "left_semi")
+        # a batch covers few dates; as literals they prune the scan of the stored table
+        touched = stored.where(F.col(PARTITION).isin([row[0] for row in dates.collect()]))
         kept = touched.join(keys.select(*self.keys), list(self.keys), "left_anti")
         merged = kept.unionByName(staged_batch)
         staging = f"{self.path}/_staging-{uuid.uuid4().hex[:12]}"

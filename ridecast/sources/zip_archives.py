@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import io
 import os
+import re
 import sys
 import zipfile
 
@@ -61,21 +62,40 @@ def _records(stream):
         yield pending
 
 
+#: Columns that no export can do without.
+REQUIRED_COLUMNS = ("started_at", "ended_at", "start_station_id")
+
+_FIELD = re.compile(r'(?:^|,)("(?:[^"]|"")*"|[^,]*)')
+
+
+def header_columns(header: str, name: str) -> list[str]:
+    """The column names of a header line; fails if a required one is missing."""
+    columns = [c.strip().strip('"') for c in header.lstrip("\ufeff").split(",")]
+    if missing := [c for c in REQUIRED_COLUMNS if c not in columns]:
+        raise ValueError(f"{name} lacks the columns {missing}")
+    return columns
+
+
+def _in_order(record: str, places: list[int | None]) -> str:
+    """A record with its fields, as they are written, in another order."""
+    fields = _FIELD.findall(record)
+    return ",".join(fields[p] if p is not None and p < len(fields) else "" for p in places)
+
+
 def _member_batches(archive: str, name: str, handle):
-    text = io.TextIOWrapper(handle, encoding="utf-8", errors="replace", newline="")
+    text = io.TextIOWrapper(handle, encoding="utf-8", errors="strict", newline="")
     records = _records(text)
     header = next(records, None)
     if header is None:
         return
-    columns = [c.strip().strip('"') for c in header.split(",")]
-    if tuple(columns) != CSV_COLUMNS:
-        raise ValueError(f"{archive}:{name} has columns {columns}, expected {list(CSV_COLUMNS)}")
+    columns = header_columns(header, f"{archive}:{name}")
+    places = None if tuple(columns) == CSV_COLUMNS else [columns.index(c) if c in columns else None for c in CSV_COLUMNS]
     batch, number = [], 0
     for rec in records:
         if rec == "":
             continue
         number += 1
-        batch.append(rec)
+        batch.append(rec if places is None else _in_order(rec, places))
         if len(batch) >= BATCH_ROWS:
             yield pd.DataFrame({"archive": archive, "source_file": name, "record": range(number - len(batch) + 1, number + 1), "text": batch})
             batch = []
@@ -135,6 +155,6 @@ def scan_archives(spark: SparkSession, folder: str, members: str = "first", read
     records = archive_records(spark, folder, members, read)
     # Unquoted empty fields come back from the CSV parser as ``nullValue`` and
     # quoted "" as empty text; a NUL sentinel keeps the two apart.
-    options = {"nullValue": "\u0000"}
+    options = {"nullValue": "\u0000", "escape": '"'}
     parsed = records.select("archive", "source_file", "record", F.from_csv("text", text_schema, options).alias("r"))
     return parsed.select("archive", "source_file", "record", *[F.col(f"r.{c}").alias(c) for c in CSV_COLUMNS])
