@@ -13,13 +13,12 @@ Appending a run rewrites the small runs table through a staging folder.
 from __future__ import annotations
 
 import json
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ridecast.session import delete_path, path_exists
+from ridecast.session import path_exists
 
 RUNS_SCHEMA = T.StructType(
     [
@@ -86,11 +85,6 @@ class ModelRegistry:
         return self.runs().where(F.col("name") == name).orderBy("version")
 
     def append(self, run: DataFrame) -> None:
-        """Add run rows; the table is staged, then swapped in."""
-        merged = self.runs().unionByName(run.select(*[F.col(f.name).cast(f.dataType) for f in RUNS_SCHEMA.fields]))
-        staging = f"{self.path}/_staging-{uuid.uuid4().hex[:12]}"
-        merged.write.mode("errorifexists").parquet(staging)
-        try:
-            self.spark.read.schema(RUNS_SCHEMA).parquet(staging).write.mode("overwrite").parquet(self.runs_path)
-        finally:
-            delete_path(self.spark, staging)
+        """Add run rows; the rows already registered are not touched."""
+        rows = run.select(*[F.col(f.name).cast(f.dataType) for f in RUNS_SCHEMA.fields])
+        rows.write.mode("append").parquet(self.runs_path)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridecast.operators import lags, rank, series, validate
-from ridecast.plans.features import feature_table_schema
+from ridecast.plans.features import feature_table, feature_table_schema
 from ridecast.session import materialize, new_workspace
 from ridecast.sources import archives
 from ridecast.sources.store import KeyedTable
@@ -25,11 +25,6 @@ from ridecast.sources.tables import read_trip_files, read_trips
 UTC = dt.timezone.utc
 
 
-def feature_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The feature table at ``path``, keyed by (location, stamped hour), partitioned by the stamped hour's month."""
-    return KeyedTable(spark, path, feature_table_schema(), ("pickup_location_id", "pickup_hour"), "pickup_hour", "month")
-
-
 def run_hour(run_ts: dt.datetime) -> dt.datetime:
     """The UTC hour of a run time (naive values are read as UTC)."""
     ts = run_ts if run_ts.tzinfo else run_ts.replace(tzinfo=UTC)

@@ -10,7 +10,7 @@ from ridecast.functions.hashing import HASH_SPACE, row_hash, unit_noise
 from ridecast.functions.time import utc_text
 from ridecast.operators import feature_log, rank
 from ridecast.operators.lags import feature_names
-from ridecast.session import new_workspace
+from ridecast.session import materialize, new_workspace
 from ridecast.sources.store import KeyedTable
 from ridecast.sources.tables import read_table
 
@@ -37,8 +37,19 @@ def read_feature_log(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "feature_log").select(*feature_log.FEATURE_COLUMNS)
 
 
-def current_features(spark: SparkSession, root: str) -> DataFrame:
-    """The current feature table: newest accepted row per (location, hour)."""
+def feature_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The feature table at ``path``, keyed by (location, stamped hour), partitioned by the stamped hour's month."""
+    return KeyedTable(spark, path, feature_table_schema(), (KEY, HOUR), HOUR, "month")
+
+
+def current_features(spark: SparkSession, root: str, features_path: str | None = None) -> DataFrame:
+    """The current feature table: newest accepted row per (location, hour).
+
+    It comes from the insert log below ``root``, or is read from ``features_path``
+    where a feature job has stored it.
+    """
+    if features_path:
+        return feature_table(spark, features_path).read()
     return feature_log.current_table(read_feature_log(spark, root))
 
 
@@ -50,11 +61,11 @@ def feature_log_upsert(spark: SparkSession, root: str, output: str | None = None
     leaves them unchanged.  Returns the stored current table.
     """
     out = output or new_workspace(spark, "feature-table")
-    log = read_feature_log(spark, root)
+    judged = materialize(feature_log.judged_log(read_feature_log(spark, root)))
     schema = T.StructType(feature_table_schema().fields + [T.StructField("written_at", T.TimestampType())])
     table = KeyedTable(spark, f"{out}/features", schema, (KEY, HOUR), HOUR, "month")
-    table.overwrite(feature_log.current_table(log))
-    feature_log.log_rejects(log).write.mode("overwrite").parquet(f"{out}/rejects")
+    table.overwrite(feature_log.current_of_judged(judged))
+    judged.where(F.col("conflicts") >= 2).write.mode("overwrite").parquet(f"{out}/rejects")
     return table.read()
 
 
@@ -79,9 +90,9 @@ def complete_rows(features: DataFrame) -> DataFrame:
     return features.dropna(how="any")
 
 
-def training_matrix(spark: SparkSession, root: str) -> DataFrame:
+def training_matrix(spark: SparkSession, root: str, features_path: str | None = None) -> DataFrame:
     """Complete current rows as the 31 model inputs in order, the label and the row's hour."""
-    return complete_rows(current_features(spark, root)).select(*INPUT_COLUMNS, "target", HOUR)
+    return complete_rows(current_features(spark, root, features_path)).select(*INPUT_COLUMNS, "target", HOUR)
 
 
 def scoring_input(spark: SparkSession, root: str) -> DataFrame:

@@ -22,7 +22,10 @@ PREDICTIONS_SCHEMA = T.StructType(
 PREDICTION_KEY = ("location_id", "prediction_time")
 
 
-def read_predictions(spark: SparkSession, root: str) -> DataFrame:
+def read_predictions(spark: SparkSession, root: str, predictions_path: str | None = None) -> DataFrame:
+    """The predictions stored below ``root``, or those at ``predictions_path`` where an inference job has put them."""
+    if predictions_path:
+        return predictions_table(spark, predictions_path).read()
     return read_table(spark, root, "ride_predictions").select(*PREDICTIONS_SCHEMA.names)
 
 
@@ -31,31 +34,31 @@ def predictions_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, PREDICTIONS_SCHEMA, PREDICTION_KEY, "prediction_time")
 
 
-def latest_predictions_report(spark: SparkSession, root: str) -> DataFrame:
+def latest_predictions_report(spark: SparkSession, root: str, predictions_path: str | None = None) -> DataFrame:
     """The newest prediction run, highest predicted demand first, labelled with its UTC time."""
-    return reports.latest_report(read_predictions(spark, root))
+    return reports.latest_report(read_predictions(spark, root, predictions_path))
 
 
-def compare_locations_report(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
+def compare_locations_report(spark: SparkSession, root: str, k: int = 3, predictions_path: str | None = None) -> DataFrame:
     """The three most often predicted locations side by side over time."""
-    return reports.compare_report(read_predictions(spark, root), k)
+    return reports.compare_report(read_predictions(spark, root, predictions_path), k)
 
 
-def location_trend_report(spark: SparkSession, root: str, location: int = 6140, n: int = 24) -> DataFrame:
+def location_trend_report(spark: SparkSession, root: str, location: int = 6140, n: int = 24, predictions_path: str | None = None) -> DataFrame:
     """One location's ``n`` most recent predictions, numbered from oldest to newest."""
     if n < 6 or n > 168 or n % 6:
         raise ValueError("n must be 6 to 168 in steps of 6")
-    return reports.trend(read_predictions(spark, root), location, n)
+    return reports.trend(read_predictions(spark, root, predictions_path), location, n)
 
 
-def prediction_frequencies(spark: SparkSession, root: str) -> DataFrame:
+def prediction_frequencies(spark: SparkSession, root: str, predictions_path: str | None = None) -> DataFrame:
     """How often and over what period each location was predicted."""
-    return reports.frequencies(read_predictions(spark, root))
+    return reports.frequencies(read_predictions(spark, root, predictions_path))
 
 
-def predictions_pivot(spark: SparkSession, root: str) -> DataFrame:
+def predictions_pivot(spark: SparkSession, root: str, predictions_path: str | None = None) -> DataFrame:
     """Stored predictions as one row per prediction time and one column per location."""
-    return reports.pivot_series(read_predictions(spark, root))
+    return reports.pivot_series(read_predictions(spark, root, predictions_path))
 
 
 def store_predictions(spark: SparkSession, existing: DataFrame, output: str | None = None) -> KeyedTable:

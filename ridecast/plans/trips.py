@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridecast.functions.keys import station_location
@@ -146,10 +146,28 @@ def latest_lag_windows(spark: SparkSession, root: str, window: int = lags.WINDOW
     """Each location's newest complete lag window over all trips."""
     counts = _stored_counts(spark, root)
     first, last = series.spine_bounds(counts)
-    # Only the last window is kept, so only the final window + 1 hours feed
-    # the lag window (a filter Catalyst cannot push below the window itself).
-    tail = series.dense_series(counts).where(F.col(HOUR) >= last - F.make_dt_interval(F.lit(0), F.lit(window)))
-    return lags.lag_features(tail, window=window, origin=first).where(F.col("target_hour") == last)
+    back = (F.col("_last") - F.col(HOUR)).cast("interval hour").cast("int")
+    recent = counts.select(KEY, "rides", HOUR, last.alias("_last"), first.alias("_first")).withColumn("_back", back)
+
+    def rides_at(hours_back: int, name: str) -> "F.Column":
+        return F.coalesce(F.sum(F.when(F.col("_back") == hours_back, F.col("rides"))), F.lit(0)).cast("int").alias(name)
+
+    # The counts of a location hold its few busy hours; a missing hour had no rides.
+    windows = recent.groupBy(KEY).agg(
+        F.first("_last").alias("target_hour"),
+        F.first("_first").alias("_first"),
+        *[rides_at(window - i, name) for i, name in enumerate(lags.feature_names(window))],
+        rides_at(0, "target"),
+    )
+    full = windows.where(F.col("target_hour") >= F.col("_first") + F.make_dt_interval(F.lit(0), F.lit(window)))
+    return full.select(
+        KEY,
+        "target_hour",
+        *lags.feature_names(window),
+        F.hour("target_hour").alias("hour_of_day"),
+        series.day_of_week(F.col("target_hour")).alias("day_of_week"),
+        "target",
+    )
 
 
 def monthly_top_locations(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
@@ -184,24 +202,16 @@ def approx_active_locations(spark: SparkSession, root: str, rsd: float = 0.01) -
 
 def archive_member_scan(spark: SparkSession, root: str) -> DataFrame:
     """Per archive: the member the feature run reads and its row count against all CSV members."""
-    listing = read_trip_files(spark, root)
-    summary = archives.archive_summary(listing)
-    per_file = read_trips(spark, root).groupBy("source_file").agg(F.count(F.lit(1)).alias("n"))
-    csv_files = listing.where(archives.is_csv_member(F.col("member"))).select(
-        "archive", F.col("member").alias("source_file")
-    )
-    all_rows = csv_files.join(per_file, "source_file").groupBy("archive").agg(F.sum("n").alias("rows_all"))
-    first_rows = summary.join(per_file, summary.first_member == per_file.source_file).select(
-        "archive", F.col("n").alias("rows_first")
-    )
-    out = summary.join(first_rows, "archive", "left").join(all_rows, "archive", "left")
-    return out.select(
-        "archive",
-        "month",
-        "first_member",
-        "csv_members",
-        F.coalesce("rows_first", F.lit(0)).cast("bigint").alias("rows_first"),
-        F.coalesce("rows_all", F.lit(0)).cast("bigint").alias("rows_all"),
+    per_file = read_trips(spark, root).groupBy(F.col("source_file").alias("member")).agg(F.count(F.lit(1)).alias("n"))
+    members = read_trip_files(spark, root).join(per_file, "member", "left")
+    csv = archives.is_csv_member(F.col("member"))
+    position = F.when(csv, F.col("position"))
+    return members.groupBy("archive").agg(
+        F.min("month").alias("month"),
+        F.min_by("member", position).alias("first_member"),
+        F.count(position).cast("int").alias("csv_members"),
+        F.coalesce(F.min_by("n", position), F.lit(0)).cast("bigint").alias("rows_first"),
+        F.coalesce(F.sum(F.when(csv, F.col("n"))), F.lit(0)).cast("bigint").alias("rows_all"),
     )
 
 
@@ -222,13 +232,13 @@ def location_hour_profile(spark: SparkSession, root: str) -> DataFrame:
     should beat: one row per (location, weekday, hour) with the number of
     spine hours averaged and their mean rides.
     """
-    dense = series.dense_series(_stored_counts(spark, root))
-    keyed = dense.select(
-        KEY,
-        series.day_of_week(F.col(HOUR)).alias("day_of_week"),
-        F.hour(HOUR).alias("hour_of_day"),
-        "rides",
-    )
-    return keyed.groupBy(KEY, "day_of_week", "hour_of_day").agg(
-        F.count(F.lit(1)).alias("hours"), F.avg("rides").alias("mean_rides")
+    counts = _stored_counts(spark, root)
+    slot = (series.day_of_week(F.col(HOUR)).alias("day_of_week"), F.hour(HOUR).alias("hour_of_day"))
+    # At most 168 slots; every location gets each of them with no rides, then its counted rides are added.
+    slots = series.hour_spine(counts).groupBy("day_of_week", "hour_of_day").agg(F.count(F.lit(1)).alias("hours"))
+    every = slots.agg(F.collect_list(F.struct("day_of_week", "hour_of_day", "hours"))).scalar()
+    empty = counts.select(KEY).distinct().select(KEY, F.inline(every)).withColumn("rides", F.lit(0).cast("bigint"))
+    counted = counts.select(KEY, *slot, F.lit(None).cast("bigint").alias("hours"), "rides")
+    return empty.unionByName(counted).groupBy(KEY, "day_of_week", "hour_of_day").agg(
+        F.max("hours").alias("hours"), (F.sum("rides") / F.max("hours")).alias("mean_rides")
     )

@@ -51,6 +51,23 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def write_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file at ``path``; an existing one stays."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(hpath, True).close()
+
+
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Sorted names of the files and folders directly below ``path``; none if it does not exist."""
+    if not path_exists(spark, path):
+        return []
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    found = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(hpath)
+    return sorted(status.getPath().getName() for status in found)
+
+
 def materialize(df):
     """Write ``df`` to the shared checkpoint folder and continue from the stored copy.
 

@@ -5,8 +5,12 @@ primary key includes the event time, so a batch can only change the dates it
 carries: an upsert reads those date partitions (partition pruning), drops the
 stored rows whose key the batch holds, adds the batch rows, stages the result
 and then overwrites just those dates (dynamic partition overwrite).  Reruns of
-the same batch therefore leave the table unchanged.  The protocol assumes a
-single writer per table and is not atomic across partitions.
+the same batch therefore leave the table unchanged.
+
+A write killed before its result is staged leaves the table as it was.  One
+killed later leaves the whole staged result behind, and the next write (or
+``recover``) completes it first.  Until then readers may miss the dates being
+replaced.  The protocol assumes a single writer per table.
 """
 
 from __future__ import annotations
@@ -19,9 +23,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ridecast.functions.time import utc_date
-from ridecast.session import delete_path, path_exists
+from ridecast.session import child_names, delete_path, path_exists, write_marker
 
 PARTITION = "event_date"
+STAGING = "_staging-"
+#: Markers in a staging folder: its result is whole; it is in the table; a date that has no rows left.
+STAGED, APPLIED, EMPTIED = "_STAGED", "_APPLIED", "_EMPTIED-"
 # Caps file size when one partition value holds many rows.
 MAX_RECORDS_PER_FILE = 5_000_000
 
@@ -94,8 +101,12 @@ class KeyedTable:
 
         A batch that repeats a key is rejected whole and the table stays as it was.
         """
-        self.check_unique(batch)
-        self._rewrite(batch.select(*self.keys), batch)
+        rows = self._with_partition(batch).persist()
+        try:
+            self.check_unique(rows)
+            self._rewrite(rows.select(*self.keys, PARTITION), rows)
+        finally:
+            rows.unpersist()
 
     def replace_keys(self, keys: DataFrame, rows: DataFrame, unique: bool = True) -> None:
         """Drop every stored row whose key is in ``keys`` and insert ``rows`` (keys may end up absent).
@@ -103,32 +114,51 @@ class KeyedTable:
         With ``unique=False`` the table may hold several rows per key (an
         audit table such as a quarantine), all replaced together.
         """
-        if unique:
-            self.check_unique(rows)
-        self._rewrite(keys.select(*self.keys).distinct(), rows)
+        rows = self._with_partition(rows).persist()
+        try:
+            if unique:
+                self.check_unique(rows)
+            dated = keys.select(*self.keys).distinct().withColumn(PARTITION, self._event_date(F.col(self.event_time)))
+            self._rewrite(dated, rows)
+        finally:
+            rows.unpersist()
+
+    def recover(self) -> None:
+        """Complete the writes that were killed after staging their whole result.
+
+        Their staging folders stay, marked as applied.
+        """
+        for name in child_names(self.spark, self.path):
+            if name.startswith(STAGING):
+                markers = child_names(self.spark, f"{self.path}/{name}")
+                if STAGED in markers and APPLIED not in markers:
+                    self._apply(f"{self.path}/{name}")
 
     def _rewrite(self, keys: DataFrame, rows: DataFrame) -> None:
-        staged_batch = self._with_partition(rows)
-        if not self.exists():
-            self.create()
+        self.create()
+        self.recover()
         stored = self.spark.read.schema(self._stored_schema()).parquet(self.path)
-        key_dates = keys.select(*self.keys, self._event_date(F.col(self.event_time)).alias(PARTITION))
-        dates = key_dates.select(PARTITION).union(staged_batch.select(PARTITION)).distinct()
         # a batch covers few dates; as literals they prune the scan of the stored table
-        touched = stored.where(F.col(PARTITION).isin([row[0] for row in dates.collect()]))
-        kept = touched.join(keys.select(*self.keys), list(self.keys), "left_anti")
-        merged = kept.unionByName(staged_batch)
-        staging = f"{self.path}/_staging-{uuid.uuid4().hex[:12]}"
-        self._by_partition(merged).write.mode("errorifexists").option(
+        dates = [r[0] for r in keys.select(PARTITION).union(rows.select(PARTITION)).distinct().collect()]
+        kept = stored.where(F.col(PARTITION).isin(dates)).join(keys.select(*self.keys), list(self.keys), "left_anti")
+        staging = f"{self.path}/{STAGING}{uuid.uuid4().hex[:12]}"
+        self._by_partition(kept.unionByName(rows)).write.mode("errorifexists").option(
             "maxRecordsPerFile", MAX_RECORDS_PER_FILE
         ).partitionBy(PARTITION).parquet(staging)
-        try:
-            result = self.spark.read.schema(self._stored_schema()).parquet(staging)
-            (
-                result.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(PARTITION)
-                .parquet(self.path)
-            )
-        finally:
-            delete_path(self.spark, staging)
+        filled = child_names(self.spark, staging)
+        for date in dates:
+            if date is not None and f"{PARTITION}={date}" not in filled:
+                write_marker(self.spark, f"{staging}/{EMPTIED}{date}")
+        write_marker(self.spark, f"{staging}/{STAGED}")
+        self._apply(staging)
+        delete_path(self.spark, staging)
+
+    def _apply(self, staging: str) -> None:
+        """Replace the table's dates by the staged ones; doing so again changes nothing."""
+        result = self.spark.read.schema(self._stored_schema()).parquet(staging)
+        result.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION).parquet(self.path)
+        for name in child_names(self.spark, staging):
+            if name.startswith(EMPTIED):
+                nothing = self.spark.createDataFrame([], self.schema)
+                nothing.write.mode("overwrite").parquet(f"{self.path}/{PARTITION}={name.removeprefix(EMPTIED)}")
+        write_marker(self.spark, f"{staging}/{APPLIED}")

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -14,7 +12,7 @@ from ridecast.operators import feature_log, reports, series, validate
 from ridecast.plans.features import feature_table_schema
 from ridecast.plans.ingest import ingest_rows
 from ridecast.plans.predictions import PREDICTIONS_SCHEMA
-from ridecast.session import delete_path, path_exists
+from ridecast.session import child_names, delete_path, path_exists, write_marker
 from ridecast.sources.store import KeyedTable
 from ridecast.sources.tables import TRIPS_SCHEMA
 
@@ -30,6 +28,7 @@ LOG_STORE_SCHEMA = T.StructType(
     FEATURE_LOG_SCHEMA.fields
     + [T.StructField("batch_id", T.LongType()), T.StructField("event_month", T.DateType())]
 )
+COMPLETE = "_COMPLETE"
 SNAPSHOT_SCHEMA = T.StructType(
     PREDICTIONS_SCHEMA.fields
     + [T.StructField("position", T.IntegerType()), T.StructField("as_of", T.StringType())]
@@ -151,10 +150,18 @@ def feature_table_stream(spark: SparkSession, landing: str, output: str, checkpo
     )
 
 
+def _snapshot_versions(spark: SparkSession, path: str) -> list[int]:
+    """Versions of the snapshot at ``path`` that were written to the end, oldest first."""
+    numbers = [int(name.removeprefix("version=")) for name in child_names(spark, path) if name.startswith("version=")]
+    return sorted(n for n in numbers if path_exists(spark, f"{path}/version={n}/{COMPLETE}"))
+
+
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    if not path_exists(spark, path):
+    """The newest complete version of the snapshot at ``path``; no rows before the first."""
+    versions = _snapshot_versions(spark, path)
+    if not versions:
         return spark.createDataFrame([], SNAPSHOT_SCHEMA)
-    return spark.read.schema(SNAPSHOT_SCHEMA).parquet(path)
+    return spark.read.schema(SNAPSHOT_SCHEMA).parquet(f"{path}/version={versions[-1]}")
 
 
 def latest_predictions_stream(spark: SparkSession, landing: str, output: str, checkpoint: str) -> DataStreamWriter:
@@ -163,8 +170,11 @@ def latest_predictions_stream(spark: SparkSession, landing: str, output: str, ch
     The snapshot only ever holds the rows at the greatest time seen; each
     micro-batch merges its rows with it and keeps those at the newest time, so
     an older run arriving late never replaces it, and a replayed batch merges
-    to the same snapshot.
+    to the same snapshot.  Every micro-batch writes a new version; one that was
+    killed while writing is ignored and written anew.  Versions before the last
+    two are deleted if this process wrote them.
     """
+    written: list[int] = []
     snapshot_path = f"{output}/snapshot"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
@@ -173,12 +183,12 @@ def latest_predictions_stream(spark: SparkSession, landing: str, output: str, ch
             ["location_id", "prediction_time"]
         )
         report = reports.latest_report(merged)
-        staging = f"{output}/_staging-{uuid.uuid4().hex[:12]}"
-        report.write.mode("errorifexists").parquet(staging)
-        try:
-            spark.read.schema(SNAPSHOT_SCHEMA).parquet(staging).write.mode("overwrite").parquet(snapshot_path)
-        finally:
-            delete_path(spark, staging)
+        version = max(_snapshot_versions(spark, snapshot_path), default=-1) + 1
+        report.write.mode("overwrite").parquet(f"{snapshot_path}/version={version}")
+        write_marker(spark, f"{snapshot_path}/version={version}/{COMPLETE}")
+        written.append(version)
+        while len(written) > 2:
+            delete_path(spark, f"{snapshot_path}/version={written.pop(0)}")
 
     return (
         landing_stream(spark, landing, PREDICTIONS_SCHEMA)
