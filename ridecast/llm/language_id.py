@@ -68,11 +68,20 @@ def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([block.column(0), pa.array(rows, pa.binary())], ["lang", "profile"])
 
 
+def _few_by_hash(rows: DataFrame, doc_id: str) -> DataFrame:
+    """About twice TEXTS_PER_LANGUAGE rows of each language, those with the least hashes, so that ranking them is cheap."""
+    shares = [(r["lang"], min(1.0, 2 * TEXTS_PER_LANGUAGE / r["count"])) for r in rows.groupBy("lang").count().collect()]
+    if not shares:
+        return rows
+    share = F.create_map(*[F.lit(x) for pair in shares for x in pair])[F.col("lang")]
+    return rows.where(F.xxhash64(doc_id) / F.lit(2.0**64) + 0.5 <= share)
+
+
 def fit(examples: DataFrame, lang: str, doc_id: str = "doc_id", text: str = "text", steps: int = 80) -> Model:
     """Fit one classifier per codeword bit; rows without language or text are left out."""
     rows = examples.select(doc_id, F.col(lang).alias("lang"), F.col(text).alias("text")).dropna(subset=["lang", "text"])
     order = Window.partitionBy("lang").orderBy(F.xxhash64(doc_id), doc_id)
-    chosen = rows.select("lang", doc_id).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= TEXTS_PER_LANGUAGE)
+    chosen = _few_by_hash(rows.select("lang", doc_id), doc_id).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= TEXTS_PER_LANGUAGE)
     chosen = chosen.select(doc_id).distinct()
     table = rows.join(chosen, doc_id).select("lang", "text").mapInArrow(_profiles, "lang string, profile binary").toArrow()
     languages, label = np.unique(np.array(table["lang"].to_pylist(), dtype=object).astype(str), return_inverse=True)
