@@ -80,8 +80,9 @@ def _few_by_hash(rows: DataFrame, doc_id: str) -> DataFrame:
 def fit(examples: DataFrame, lang: str, doc_id: str = "doc_id", text: str = "text", steps: int = 80) -> Model:
     """Fit one classifier per codeword bit; rows without language or text are left out."""
     rows = examples.select(doc_id, F.col(lang).alias("lang"), F.col(text).alias("text")).dropna(subset=["lang", "text"])
+    rows = _few_by_hash(rows, doc_id)
     order = Window.partitionBy("lang").orderBy(F.xxhash64(doc_id), doc_id)
-    chosen = _few_by_hash(rows.select("lang", doc_id), doc_id).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= TEXTS_PER_LANGUAGE)
+    chosen = rows.select("lang", doc_id).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= TEXTS_PER_LANGUAGE)
     chosen = chosen.select(doc_id).distinct()
     table = rows.join(chosen, doc_id).select("lang", "text").mapInArrow(_profiles, "lang string, profile binary").toArrow()
     languages, label = np.unique(np.array(table["lang"].to_pylist(), dtype=object).astype(str), return_inverse=True)
