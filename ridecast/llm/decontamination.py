@@ -1,26 +1,32 @@
 """Benchmark items that occur in documents, also with other numbers, names or units.
 
 Numbers, units and names become typed placeholders, so that a question and its
-re-parameterised copy have the same template.  Templates are compared by hashed
-windows of words: every window of the benchmark against every ``stride``-th one
-of the documents.  A copied item of ``window + stride - 1`` words or more holds
-such a window wherever it stands.
-
-Windows that agree are lined up per document and item.  An item counts as found
-if enough of it agrees and its slots are consistent: wherever the item repeats
-a value, the document repeats the value that stands in its place.
+re-parameterised copy have the same template.  Neighbouring names or numbers
+are one value ("New York").  Templates are compared by hashed windows of words:
+every window of the benchmark against those of the documents.  Windows that are
+mostly placeholders would match anything, so their plain words are compared.
+
+Windows that agree are lined up per document and item.  Each word that one of
+them adds or drops moves the rest, so neighbouring places count together.  An
+item counts as found if enough of it agrees and its slots are consistent:
+wherever the item repeats a value, the document repeats the value that stands
+in its place.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridecast.llm.storage import stored
 
 WINDOW = 8
-#: Windows of documents are taken at every fourth word, or denser if an item is that short.
-STRIDE = 4
+#: Documents are first searched for shorter runs, from every third word on.
+STRIDE = 3
+#: Places of an item in a document that are so many words apart belong to one copy.
+DRIFT = 8
+#: Stands between the words of a value.
+JOINT = "\x1f"
 #: The benchmark's windows are broadcast up to this number (about 300 bytes each), and shuffled beyond it.
 BROADCAST_WINDOWS = 200_000
 
@@ -35,6 +41,16 @@ def _words(text: Column) -> Column:
     return F.regexp_replace(text, r"[\t-\r][ \t-\r]*| [ \t-\r]+", " ")
 
 
+def _values_joined(text: Column) -> Column:
+    """The text with neighbouring names, and neighbouring numbers, as one word each."""
+    text = F.regexp_replace(text, r" (?=\p{Lu}\p{Ll})(?<=[^.!?:; ] \p{Lu}\p{Ll}{1,30} )", JOINT)
+    return F.regexp_replace(text, r" (?=\d)(?<=\d[^ .,;:!?]{0,30} )", JOINT)
+
+
+def _bare(text: Column) -> Column:
+    return F.lower(F.regexp_replace(text, r"[.,;:!?\"()]+(?= |$)", ""))
+
+
 def template(text: Column) -> Column:
     """The text with ``#`` for words from their first digit on, ``~`` for units after them and ``@`` for names.
 
@@ -43,30 +59,52 @@ def template(text: Column) -> Column:
     """
     text = F.regexp_replace(text, r"\d(?:[^ ]*[^ .,;:!?])?", "#")
     text = F.regexp_replace(text, rf"# (?i:{UNITS})\b", "# ~")
-    text = F.regexp_replace(text, r"\p{Lu}(?<=[^.!?:; ] .)\p{Ll}+", "@")
-    return F.lower(F.regexp_replace(text, r"[.,;:!?\"()]+(?= |$)", ""))
+    text = F.regexp_replace(text, rf"\p{{Lu}}(?<=[^.!?:; ] .)\p{{Ll}}+(?:{JOINT}\p{{Lu}}\p{{Ll}}+)*", "@")
+    return _bare(text)
 
 
-def _windows(table: DataFrame, key: str, text: str, stride: int, *more: Column) -> DataFrame:
-    """Every ``stride``-th window of the texts: ``key``, ``at`` (its first word, from 0), ``code`` of its template, ``plain`` words.
+def _runs(table: DataFrame, size: int, stride: int, *more: Column) -> DataFrame:
+    """Runs of ``size`` words from every ``stride``-th word on: ``key``, ``at`` (the run's number), ``code`` and the words.
 
-    The texts are cut into blocks of ``stride`` words, which windows put together.
+    The code is that of the template, or of the plain words if more than half a window are placeholders.
     """
-    table = table.where(F.col(key).isNotNull() & F.col(text).isNotNull())
-    plain = table.select(F.col(key).alias("key"), _words(F.col(text)).alias("text"))
-    blocks = lambda words: F.regexp_extract_all(F.concat(words, F.lit(" ")), F.lit(rf"(?:[^ ]*+ ){{{stride}}}"), F.lit(0))
-    cut = plain.select("key", "text", blocks(F.col("text")).alias("plain"), blocks(template(F.col("text"))).alias("template"))
-    parts = WINDOW // stride
-    together = lambda column, j: F.concat(*(F.get(column, j + k) for k in range(parts)))
-    # a filter on the size would cut the blocks twice
-    starts = F.when(F.size("plain") >= parts, F.sequence(F.lit(0), F.size("plain") - parts))
-    window = F.transform(
-        starts,
-        lambda j: F.struct(
-            (j * stride).alias("at"), F.xxhash64(together("template", j)).alias("code"), together("plain", j).alias("plain_words")
-        ),
+    joined = table.where("key is not null and text is not null").select("key", _values_joined(_words(F.col("text"))).alias("text"))
+    run = F.lit(rf"(?=((?:[^ ]*+ ){{{size}}}))(?:[^ ]*+ ){{{stride}}}")
+    cut = lambda words: F.regexp_extract_all(F.concat(words, F.lit(" ")), run, F.lit(1))
+    both = joined.select("key", cut(template(F.col("text"))).alias("template_words"), cut(_bare(F.col("text"))).alias("plain_words"))
+    runs = both.select("key", *more, F.posexplode(F.arrays_zip("template_words", "plain_words")).alias("at", "run")).select("*", "run.*").drop("run")
+    values = F.length("template_words") - F.length(F.translate("template_words", "#~@", ""))
+    return runs.withColumn("code", F.xxhash64(F.when(values > WINDOW // 2, F.col("plain_words")).otherwise(F.col("template_words"))))
+
+
+def _lined_up(hits: DataFrame) -> DataFrame:
+    """``doc_id``, ``item_id``, ``share`` and ``changed`` of the item's best place in each document.
+
+    ``hits`` has a row for each window of a document and one of an item that agree.
+    """
+    places = hits.groupBy("doc_id", "item_id", "windows", (F.col("at") - F.col("item_at")).alias("shift")).agg(
+        F.collect_set("item_at").alias("found"), F.array_distinct(F.flatten(F.collect_set("pairs"))).alias("pairs")
     )
-    return cut.select("key", *more, F.inline(window))
+    around = Window.partitionBy("doc_id", "item_id").orderBy("shift").rangeBetween(-DRIFT, DRIFT)
+    near = places.withColumn("near", F.collect_list(F.struct("shift", "found", "pairs")).over(around))
+    others = F.filter("near", lambda x: x["shift"] != F.col("shift"))
+    nearest = F.array_sort(F.transform(others, lambda x: F.struct(F.abs(x["shift"] - F.col("shift")).alias("far"), x["found"].alias("found"), x["pairs"].alias("pairs"))))
+    consistent = lambda pairs: F.size(pairs) == F.size(F.array_distinct(F.transform(pairs, lambda p: p["item"])))
+
+    def add(known: Column, more: Column) -> Column:
+        pairs = F.array_union(known["pairs"], more["pairs"])
+        fits = (F.size(F.array_except(more["found"], known["found"])) > 0) & consistent(pairs)
+        return F.when(fits, F.struct(F.array_union(known["found"], more["found"]).alias("found"), pairs.alias("pairs"))).otherwise(known)
+
+    copies = near.where(consistent(F.col("pairs"))).withColumn("copy", F.aggregate(nearest, F.struct("found", "pairs"), add))
+    # windows between two that agree count too if a single changed word keeps them apart
+    found = F.array_sort("copy.found")
+    steps = F.zip_with(F.slice(found, 2, F.size(found)), F.slice(found, 1, F.size(found) - 1), lambda b, a: F.when(b - a <= WINDOW + 1, b - a).otherwise(1))
+    share = F.aggregate(steps, F.lit(1), lambda total, step: total + step) / F.col("windows")
+    changed = F.size(F.filter("copy.pairs", lambda p: p["item"] != p["doc"])).cast("long")
+    scored = copies.select("doc_id", "item_id", share.alias("share"), changed.alias("changed"))
+    best = scored.groupBy("doc_id", "item_id").agg(F.max(F.struct("share", (-F.col("changed")).alias("same"))).alias("best"))
+    return best.select("doc_id", "item_id", "best.share", (-F.col("best.same")).alias("changed"))
 
 
 def find_leaks(
@@ -79,31 +117,29 @@ def find_leaks(
     document, 0 for a plain copy.  One row per document and item.  Texts and
     items that are null or shorter than 8 words match nothing.
     """
-    placeholder = lambda word: F.substring(word, -1, 1).isin("#", "~", "@")
-    items = _windows(benchmark, item_id, text, 1, F.size("plain").alias("words"), F.col("template"))
+    docs = docs.select(F.col(doc_id).alias("key"), F.col(text).alias("text"))
+    benchmark = benchmark.select(F.col(item_id).alias("key"), F.col(text).alias("text")).where("key is not null and text is not null")
+    items = _runs(benchmark, WINDOW, 1, F.size("plain_words").alias("windows"))
     items = items.select(
-        F.col("key").alias("item_id"), "words", F.col("at").alias("item_at"), "code",
-        F.transform(F.slice("template", F.col("at") + 1, WINDOW), lambda word: F.rtrim(word)).alias("slots"), F.split("plain_words", " ").alias("item_values"),
-    )
-    # windows that are mostly placeholders would match anything
-    items = stored(items.where(F.size(F.filter("slots", placeholder)) <= WINDOW // 2).distinct(), "benchmark-windows")
-    count, shortest = items.agg(F.count("*"), F.min("words")).first()
-    # blocks must be short enough for the shortest item, and fill a window
-    stride = next(size for size in (STRIDE, 2, 1) if size == 1 or (shortest or WINDOW) >= WINDOW + size - 1)
-    if count <= BROADCAST_WINDOWS:
-        items = F.broadcast(items)
-    hits = _windows(docs, doc_id, text, stride).withColumnRenamed("key", "doc_id").join(items, "code")
-    pairs = F.filter(F.arrays_zip("slots", "item_values", F.split("plain_words", " ").alias("values")), lambda x: placeholder(x["slots"]))
-    pairs = F.transform(pairs, lambda x: F.struct(x["item_values"].alias("item"), x["values"].alias("doc")))
-    found = hits.groupBy("doc_id", "item_id", "words", (F.col("at") - F.col("item_at")).alias("shift")).agg(
-        F.count("*").alias("windows"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs")
+        F.col("key").alias("item_id"), "windows", F.col("at").alias("item_at"), "code",
+        F.split("template_words", " ").alias("slots"), F.split("plain_words", " ").alias("item_values"),
     )
-    consistent = F.size("pairs") == F.size(F.array_distinct(F.transform("pairs", lambda p: p["item"])))
-    share = F.least(F.lit(1.0), F.col("windows") * stride / (F.col("words") - WINDOW + 1))
-    changed = F.size(F.filter("pairs", lambda p: p["item"] != p["doc"]))
-    found = found.where(consistent).select("doc_id", "item_id", share.alias("share"), changed.cast("long").alias("changed"))
-    best = found.groupBy("doc_id", "item_id").agg(F.max(F.struct("share", (-F.col("changed")).alias("same"))).alias("best"))
-    return best.select("doc_id", "item_id", "best.share", (-F.col("best.same")).alias("changed")).where(F.col("share") >= least_share)
+    items = stored(items.distinct(), "benchmark-windows")
+    small = F.broadcast if items.count() <= BROADCAST_WINDOWS else lambda table: table
+    # every window holds one of the shorter runs, which choose the documents to compare at each word
+    probes = _runs(benchmark, WINDOW - STRIDE + 1, 1).select("code").distinct()
+    near = _runs(docs, WINDOW - STRIDE + 1, STRIDE).select("key", "code").join(small(probes), "code", "left_semi").select("key").distinct()
+    near = stored(docs.join(near, "key", "left_semi"), "leak-candidates")
+    hits = _runs(near, WINDOW, 1).withColumnRenamed("key", "doc_id").join(small(items), "code")
+    placeholder = lambda word: F.substring(word, -1, 1).isin("#", "~", "@")
+    slots = F.filter(F.arrays_zip("slots", "item_values", F.split("plain_words", " ").alias("values")), lambda x: placeholder(x["slots"]))
+    # text around a copy can add words to its first and last value
+    longer = lambda x: x["values"].startswith(F.concat(x["item_values"], F.lit(JOINT))) | x["values"].endswith(F.concat(F.lit(JOINT), x["item_values"]))
+    pairs = F.transform(slots, lambda x: F.struct(x["item_values"].alias("item"), F.when(longer(x), x["item_values"]).otherwise(x["values"]).alias("doc")))
+    found = _lined_up(hits.select("doc_id", "item_id", "windows", "at", "item_at", pairs.alias("pairs")))
+
+    best = found.where(F.col("share") >= least_share).groupBy("doc_id", "item_id").agg(F.max(F.struct("share", (-F.col("changed")).alias("same"))).alias("best"))
+    return best.select("doc_id", "item_id", "best.share", (-F.col("best.same")).alias("changed"))
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id") -> DataFrame:

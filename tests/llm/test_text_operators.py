@@ -116,6 +116,15 @@ def test_changed_benchmark_questions_are_found(spark, nothing):
     assert decontamination.find_leaks(nothing, items).count() == 0
 
 
+def test_copies_with_moved_words_are_found(spark):
+    # a made-up question, and copies with a longer name, a word more and a word less in the middle
+    question = "The clerk sent parcels from Boston to the old mill by the river and then waited there until noon for the reply of the owner"
+    copies = [question.replace("Boston", "New York"), question.replace("river and", "river bank and"), question.replace("by the river", "by river")]
+    table = spark.createDataFrame([(i, f"{prose(i, 9)}. {text}") for i, text in enumerate(copies)] + [(9, prose(9, 60))], "doc_id long, text string")
+    items = spark.createDataFrame([(1, question)], "item_id long, text string")
+    assert {(r.doc_id, r.changed) for r in decontamination.find_leaks(table, items).collect()} == {(0, 1), (1, 0), (2, 0)}
+
+
 @pytest.mark.parametrize("count", [1, 2, 7, 101])
 def test_permutation_has_an_inverse(spark, count):
     from pyspark.sql import functions as F
