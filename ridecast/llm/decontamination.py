@@ -10,7 +10,7 @@ Windows that agree are lined up per document and item.  Each word that one of
 them adds or drops moves the rest, so neighbouring places count together.  An
 item counts as found if enough of it agrees and its slots are consistent:
 wherever the item repeats a value, the document repeats the value that stands
-in its place.
+in its place.  Items with few windows are also looked up word by word.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ from ridecast.llm.storage import stored
 WINDOW = 8
 #: Documents are first searched for shorter runs, from every third word on.
 STRIDE = 3
+#: Items with fewer words than this, after joining values, may lose half of their windows to the text around them.
+FEW_WORDS = WINDOW + 3
 #: Places of an item in a document that are so many words apart belong to one copy.
 DRIFT = 8
 #: Stands between the words of a value.
@@ -107,6 +109,19 @@ def _lined_up(hits: DataFrame) -> DataFrame:
     return best.select("doc_id", "item_id", "best.share", (-F.col("best.same")).alias("changed"))
 
 
+def _word_for_word(docs: DataFrame, items: DataFrame, size: int) -> DataFrame:
+    """Windows of ``size`` plain words that agree; both tables have ``key`` and ``text``."""
+    def runs(table: DataFrame) -> DataFrame:
+        table = table.select("key", F.filter(F.split(_bare(_words(F.col("text"))), " "), lambda word: word != "").alias("words"))
+        window = lambda at: F.struct(at.alias("at"), F.xxhash64(F.slice("words", at + 1, size)).alias("code"))
+        starts = F.when(F.size("words") >= size, F.sequence(F.lit(0), F.size("words") - size))
+        return table.select("key", F.size("words").alias("count"), F.inline(F.transform(starts, window)))
+
+    items = runs(items).select(F.col("key").alias("item_id"), (F.col("count") - size + 1).alias("windows"), F.col("at").alias("item_at"), "code")
+    pairs = F.array().cast("array<struct<item:string,doc:string>>")
+    return runs(docs).select(F.col("key").alias("doc_id"), "at", "code").join(items, "code").withColumn("pairs", pairs)
+
+
 def find_leaks(
     docs: DataFrame, benchmark: DataFrame, least_share: float = 0.5, doc_id: str = "doc_id", item_id: str = "item_id", text: str = "text"
 ) -> DataFrame:
@@ -114,8 +129,9 @@ def find_leaks(
 
     ``share`` is the part of the item's windows that agree, at least
     ``least_share``; ``changed`` counts the item's values that are others in the
-    document, 0 for a plain copy.  One row per document and item.  Texts and
-    items that are null or shorter than 8 words match nothing.
+    document, 0 for a plain copy.  One row per document and item.  Items of fewer
+    than 8 words are found word for word, wherever they stand; null texts and
+    items without words match nothing.
     """
     docs = docs.select(F.col(doc_id).alias("key"), F.col(text).alias("text"))
     benchmark = benchmark.select(F.col(item_id).alias("key"), F.col(text).alias("text")).where("key is not null and text is not null")
@@ -138,6 +154,11 @@ def find_leaks(
     pairs = F.transform(slots, lambda x: F.struct(x["item_values"].alias("item"), F.when(longer(x), x["item_values"]).otherwise(x["values"]).alias("doc")))
     found = _lined_up(hits.select("doc_id", "item_id", "windows", "at", "item_at", pairs.alias("pairs")))
 
+    length = F.size(F.split(_values_joined(_words(F.col("text"))), " "))
+    words = F.size(F.filter(F.split(_bare(_words(F.col("text"))), " "), lambda word: word != ""))
+    few = benchmark.where(length < FEW_WORDS).select("key", "text", F.least(words, F.lit(WINDOW)).alias("size")).where("size > 0")
+    for size in sorted(row["size"] for row in few.select("size").distinct().collect()):
+        found = found.unionByName(_lined_up(_word_for_word(docs, few.where(F.col("size") == size), size)))
     best = found.where(F.col("share") >= least_share).groupBy("doc_id", "item_id").agg(F.max(F.struct("share", (-F.col("changed")).alias("same"))).alias("best"))
     return best.select("doc_id", "item_id", "best.share", (-F.col("best.same")).alias("changed"))
 

@@ -125,6 +125,15 @@ def test_copies_with_moved_words_are_found(spark):
     assert {(r.doc_id, r.changed) for r in decontamination.find_leaks(table, items).collect()} == {(0, 1), (1, 0), (2, 0)}
 
 
+def test_titles_lists_and_short_items_are_found_word_for_word(spark):
+    # made-up items that are mostly names or numbers, or short
+    items = ["Which Of These Cities Has The Largest Harbour Boston Or New York", "3, 5, 7, 11, 13, 17, 19, 23, 29, 31, 37, 41, 43", "Two words only"]
+    others = ["Which Of Those Towns Had A Smaller Market Dover Or Old Sarum", "4, 6, 8, 12, 14, 18, 20, 24, 30, 32, 38, 42, 44", "Two words"]
+    table = spark.createDataFrame([(i, f"so {text}, he said") for i, text in enumerate(items + others)], "doc_id long, text string")
+    found = decontamination.find_leaks(table, spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id, r.share) for r in found} == {(i, i, 1.0) for i in range(3)}
+
+
 @pytest.mark.parametrize("count", [1, 2, 7, 101])
 def test_permutation_has_an_inverse(spark, count):
     from pyspark.sql import functions as F
