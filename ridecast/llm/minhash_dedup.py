@@ -142,16 +142,20 @@ def _compare(group: pa.Table, size: int, percent: int) -> pa.Table:
     return pa.table({"a": ids[least < ids], "b": least[least < ids]})
 
 
-def _links(texts: DataFrame, families: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links that connect the documents of each family as all its links would."""
-    blocks = families.groupBy("component").agg((1 + F.floor((F.count("*") - 1) / BLOCK_ROWS)).alias("blocks"))
+def _cells(families: DataFrame) -> DataFrame:
+    """``id``, ``family``, ``low`` and ``high`` (the blocks that meet), and ``part``, the task group of a cell."""
+    blocks = families.groupBy("component").agg(F.count("*").alias("members")).withColumn("blocks", 1 + F.floor((F.col("members") - 1) / BLOCK_ROWS))
+    rows = blocks.agg(F.sum(F.col("members") * F.greatest(F.lit(1), F.col("blocks") - 1))).first()[0] or 0
     placed = families.join(blocks, "component").withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
     # each block meets every other one; a family of one block stays by itself
     placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).where("blocks = 1 or other != block")
     cells = placed.select("id", F.col("component").alias("family"), F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-    groups = 1 + families.count() // GROUP_ROWS
-    cells = cells.withColumn("part", F.pmod(F.xxhash64("family", "low", "high"), F.lit(groups)))
-    return texts.join(cells, "id").groupBy("part").applyInArrow(lambda group: _compare(group, size, percent), "a long, b long")
+    return cells.withColumn("part", F.pmod(F.xxhash64("family", "low", "high"), F.lit(1 + rows // GROUP_ROWS)))
+
+
+def _links(texts: DataFrame, families: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links that connect the documents of each family as all its links would."""
+    return texts.join(_cells(families), "id").groupBy("part").applyInArrow(lambda group: _compare(group, size, percent), "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

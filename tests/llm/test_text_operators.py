@@ -78,6 +78,14 @@ def test_near_duplicates_equal_all_pairs(docs, nothing, texts, size):
     assert minhash_dedup.near_duplicates(nothing, size).count() == 0
 
 
+def test_tasks_hold_few_blocks_of_a_large_family(spark, monkeypatch):
+    monkeypatch.setattr(minhash_dedup, "BLOCK_ROWS", 20)
+    monkeypatch.setattr(minhash_dedup, "GROUP_ROWS", 25)
+    cells = minhash_dedup._cells(spark.range(1000).selectExpr("id", "0L as component"))
+    assert cells.count() == 1000 * 49
+    assert max(row["count"] for row in cells.groupBy("part").count().collect()) < 500
+
+
 def test_components_of_a_long_path(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 90), (90, 100), (7, 7)]
     found = {r.id: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
