@@ -6,8 +6,9 @@ Two permutations give the whole signature: the first scatters the shingles over
 circularly by 0, 1, 2, ...; the least value per shift is one coordinate.
 
 Documents that agree on all coordinates of a band meet in a bucket.  Instead of
-all pairs of a bucket, only each member and the smallest one are paired; pairs
-with similar signatures join documents into families.  Within a family every
+all pairs of a bucket, each member and the smallest one are paired, then those
+unlike it with the smallest among them, until the bucket is used up; pairs with
+similar signatures join documents into families.  Within a family every
 pair is compared on the full sets: a task counts all intersections of a block
 of documents with matrix products and returns one row per document, the least
 id that it is connected to.  Large families are spread over blocks, two of
@@ -36,6 +37,8 @@ BANDS, ROWS = 40, 5
 LEAST_EQUAL_BITS = 148
 #: Documents in a block of a large family, and rows that a task compares.
 BLOCK_ROWS, GROUP_ROWS = 400, 500
+#: Bucket members that a task pairs after the first pass.
+REST_ROWS = 50_000
 #: Shingles whose occurrences are multiplied at once.
 COLUMNS = 4096
 
@@ -142,6 +145,22 @@ def _compare(group: pa.Table, size: int, percent: int) -> pa.Table:
     return pa.table({"a": ids[least < ids], "b": least[least < ids]})
 
 
+def _pair_rest(group: pa.Table) -> pa.Table:
+    """Pair the smallest id of each bucket with those like it, then the smallest of the others, until none is left."""
+    group = group.sort_by([("key", "ascending"), ("id", "ascending")]).combine_chunks()
+    keys, ids = group["key"].to_numpy(), group["id"].to_numpy()
+    bits = np.stack([group[name].to_numpy() for name in ("bits0", "bits1", "bits2")], axis=1).view(np.uint64)
+    links = [np.zeros((2, 0), np.int64)]
+    while len(ids):
+        first = np.append(True, keys[1:] != keys[:-1])
+        hub = np.flatnonzero(first)[np.cumsum(first) - 1]
+        like = 192 - np.bitwise_count(bits ^ bits[hub]).sum(axis=1, dtype=np.int64) >= LEAST_EQUAL_BITS
+        links.append(np.stack([ids[hub], ids])[:, like & ~first])
+        keys, ids, bits = keys[~like], ids[~like], bits[~like]
+    a, b = np.unique(np.concatenate(links, axis=1), axis=1)
+    return pa.table({"a": a, "b": b})
+
+
 def _cells(families: DataFrame) -> DataFrame:
     """``id``, ``family``, ``low`` and ``high`` (the blocks that meet), and ``part``, the task group of a cell."""
     blocks = families.groupBy("component").agg(F.count("*").alias("members")).withColumn("blocks", 1 + F.floor((F.col("members") - 1) / BLOCK_ROWS))
@@ -169,19 +188,25 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, doc_id: s
     texts = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text")).where("id is not null")
     sketches = stored(texts.mapInArrow(partial(_sketch, size=size), "id long, n long, sum1 long, sum2 long, bands array<long>, bits array<long>"), "minhash")
     equal = sketches.where("n > 0").groupBy("n", "sum1", "sum2").agg(F.min("id").alias("first"))
-    members = sketches.select("id", "n", "sum1", "sum2").join(equal, ["n", "sum1", "sum2"]).select("id", "n", "first")
+    rows = sketches.select("id", "n", "sum1", "sum2").join(equal, ["n", "sum1", "sum2"]).select("id", "n", "first")
     distinct = sketches.join(equal.select(F.col("first").alias("id")), "id", "left_semi")
 
     entries = distinct.select("id", F.explode("bands").alias("key"))
-    buckets = entries.groupBy("key").agg(F.min("id").alias("hub"), F.count("*").alias("many")).where("many > 1").drop("many")
-    pairs = entries.join(buckets, "key").where("id != hub").select("hub", "id").distinct()
+    buckets = entries.groupBy("key").agg(F.min("id").alias("hub"), F.count("*").alias("many")).where("many > 1")
+    members = entries.join(buckets, "key").where("id != hub")
     bits = distinct.select("id", "bits")
-    pairs = pairs.join(bits, "id").join(bits.select(F.col("id").alias("hub"), F.col("bits").alias("hub_bits")), "hub")
+    pairs = members.select("hub", "id").distinct().join(bits, "id").join(bits.select(F.col("id").alias("hub"), F.col("bits").alias("hub_bits")), "hub")
     equal_bits = sum((64 - F.bit_count(F.col("bits")[i].bitwiseXOR(F.col("hub_bits")[i])) for i in range(3)), F.lit(0))
-    families = components(pairs.where(equal_bits >= LEAST_EQUAL_BITS).select(F.col("hub").alias("a"), F.col("id").alias("b")))
+    pairs = stored(pairs.where(equal_bits >= LEAST_EQUAL_BITS).select("hub", "id"), "similar-pairs")
+    # members unlike the smallest of their bucket can still be like each other
+    rest = members.where("many > 2").join(pairs, ["hub", "id"], "left_anti").select("key", "id").join(bits, "id")
+    rest = stored(rest.select("key", "id", *(F.col("bits")[i].alias(f"bits{i}") for i in range(3))), "bucket-rest")
+    part = F.pmod(F.xxhash64("key"), F.lit(1 + rest.count() // REST_ROWS))
+    others = rest.groupBy(part.alias("part")).applyInArrow(_pair_rest, "a long, b long")
+    families = components(pairs.select(F.col("hub").alias("a"), F.col("id").alias("b")).unionByName(others))
 
     final = components(_links(texts, families, size, percent)).withColumnRenamed("id", "first")
-    placed = members.join(final, "first", "left").select("id", "n", F.coalesce("component", "first").alias("component_id"))
+    placed = rows.join(final, "first", "left").select("id", "n", F.coalesce("component", "first").alias("component_id"))
     empty = sketches.where("n = 0").select("id", "n", F.col("id").alias("component_id"))
     return placed.unionByName(empty).withColumnRenamed("n", "n_shingles")
 

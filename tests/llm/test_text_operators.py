@@ -86,6 +86,13 @@ def test_tasks_hold_few_blocks_of_a_large_family(spark, monkeypatch):
     assert max(row["count"] for row in cells.groupBy("part").count().collect()) < 500
 
 
+def test_bucket_members_unlike_the_smallest_are_paired():
+    rows = [(1, 10, 0), (1, 11, -1), (1, 12, -1), (1, 13, 0x5555555555555555), (1, 14, 0x5555555555555555), (2, 11, -1), (2, 15, 0)]
+    group = [{"key": key, "id": i, "bits0": bits, "bits1": bits, "bits2": bits} for key, i, bits in rows]
+    found = minhash_dedup._pair_rest(minhash_dedup.pa.Table.from_pylist(group)).to_pylist()
+    assert [(row["a"], row["b"]) for row in found] == [(11, 12), (13, 14)]
+
+
 def test_components_of_a_long_path(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 90), (90, 100), (7, 7)]
     found = {r.id: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
