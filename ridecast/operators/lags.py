@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridecast.functions.time import day_of_week
+from ridecast.operators.series import spine_bounds
 
 WINDOW = 28
 
@@ -72,3 +73,37 @@ def lag_features(
         day_of_week(F.col(target_name)).alias("day_of_week"),
         "target",
     )
+
+
+def newest_windows(
+    counts: DataFrame, window: int = WINDOW, ahead: int = 0, key: str = "pickup_location_id", hour: str = "pickup_hour", value: str = "rides"
+) -> DataFrame:
+    """Each location's window for the last counted hour, or for the hour ``ahead`` (0 or 1) after it, whose target is null.
+
+    ``counts`` holds the hours with rides; other hours count 0.  Series of
+    ``window`` hours or fewer give no rows.
+    """
+    first, last = spine_bounds(counts, hour)
+    back = (F.col("_last") - F.col(hour)).cast("interval hour").cast("int") + ahead
+    recent = counts.select(key, value, hour, last.alias("_last"), first.alias("_first")).withColumn("_back", back)
+
+    def value_at(hours_back: int):
+        return F.coalesce(F.sum(F.when(F.col("_back") == hours_back, F.col(value))), F.lit(0)).cast("int")
+
+    # The counts of a location hold its few busy hours; a missing hour had no rides.
+    windows = recent.groupBy(key).agg(
+        F.first("_last").alias("_last"),
+        F.first("_first").alias("_first"),
+        *[value_at(window - i).alias(name) for i, name in enumerate(feature_names(window))],
+        (F.lit(None).cast("int") if ahead else value_at(0)).alias("target"),
+    )
+    full = windows.where(F.col("_last") >= F.col("_first") + F.make_dt_interval(F.lit(0), F.lit(window)))
+    full = full.withColumn("target_hour", F.col("_last") + F.make_dt_interval(F.lit(0), F.lit(ahead)))
+    return full.select(
+        key,
+        "target_hour",
+        *feature_names(window),
+        F.hour("target_hour").alias("hour_of_day"),
+        day_of_week(F.col("target_hour")).alias("day_of_week"),
+        "target",
+    )

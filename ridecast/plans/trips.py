@@ -144,30 +144,7 @@ def top_location_lag_features(spark: SparkSession, root: str, k: int = 3, window
 
 def latest_lag_windows(spark: SparkSession, root: str, window: int = lags.WINDOW) -> DataFrame:
     """Each location's newest complete lag window over all trips."""
-    counts = _stored_counts(spark, root)
-    first, last = series.spine_bounds(counts)
-    back = (F.col("_last") - F.col(HOUR)).cast("interval hour").cast("int")
-    recent = counts.select(KEY, "rides", HOUR, last.alias("_last"), first.alias("_first")).withColumn("_back", back)
-
-    def rides_at(hours_back: int, name: str) -> "F.Column":
-        return F.coalesce(F.sum(F.when(F.col("_back") == hours_back, F.col("rides"))), F.lit(0)).cast("int").alias(name)
-
-    # The counts of a location hold its few busy hours; a missing hour had no rides.
-    windows = recent.groupBy(KEY).agg(
-        F.first("_last").alias("target_hour"),
-        F.first("_first").alias("_first"),
-        *[rides_at(window - i, name) for i, name in enumerate(lags.feature_names(window))],
-        rides_at(0, "target"),
-    )
-    full = windows.where(F.col("target_hour") >= F.col("_first") + F.make_dt_interval(F.lit(0), F.lit(window)))
-    return full.select(
-        KEY,
-        "target_hour",
-        *lags.feature_names(window),
-        F.hour("target_hour").alias("hour_of_day"),
-        series.day_of_week(F.col("target_hour")).alias("day_of_week"),
-        "target",
-    )
+    return lags.newest_windows(_stored_counts(spark, root), window)
 
 
 def monthly_top_locations(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
