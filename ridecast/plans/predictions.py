@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ridecast.operators import reports
+from ridecast.operators.series import spine_bounds
 from ridecast.plans.trips import hourly_counts
 from ridecast.session import materialize, new_workspace
 from ridecast.sources.store import KeyedTable
@@ -98,7 +99,7 @@ def prediction_accuracy_report(spark: SparkSession, root: str, zone: str = "Amer
     unknown, and the means skip the row.
     """
     counts = materialize(hourly_counts(spark, root))
-    first, last = counts.agg(F.min("pickup_hour"), F.max("pickup_hour")).first()
+    first, last = spine_bounds(counts)
     # the instant as UTC wall clock, moved to the zone's wall clock; neither depends on the session's zone
     epoch = F.unix_micros("prediction_time")
     utc = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=(epoch / 1000000).cast("decimal(18,6)"))
@@ -106,7 +107,7 @@ def prediction_accuracy_report(spark: SparkSession, root: str, zone: str = "Amer
     hour = F.make_timestamp_ntz(F.year(local), F.month(local), F.dayofmonth(local), F.hour(local), F.lit(0), F.lit(0))
     preds = read_predictions(spark, root).withColumn("target_hour", hour)
     rides = counts.select(F.col("pickup_location_id").alias("location_id"), F.col("pickup_hour").alias("target_hour"), F.col("rides").cast("long").alias("rides"))
-    covered = F.col("target_hour").between(F.lit(first).cast("timestamp_ntz"), F.lit(last).cast("timestamp_ntz"))
+    covered = F.col("target_hour").between(first, last)
     joined = preds.join(rides, ["location_id", "target_hour"], "left").withColumn("actual_rides", F.when(covered, F.coalesce("rides", F.lit(0))))
     joined = joined.withColumn("error", F.col("predicted_rides") - F.col("actual_rides"))
     by_location = joined.groupBy("location_id").agg(F.avg(F.abs("error")).alias("location_mae"))

@@ -80,6 +80,18 @@ def materialize(df):
     return df.checkpoint(eager=True)
 
 
+def written_copy(df, purpose: str):
+    """Write ``df`` as parquet to a new folder under the shared checkpoint folder and read it back.
+
+    Like :func:`materialize`, for wide tables: a checkpoint also keeps what is known
+    about the columns, and working that out for a condition on dozens of renamed
+    columns takes more memory than the driver has.
+    """
+    path = new_workspace(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def input_fingerprint(spark: SparkSession, paths, extra: str = "") -> str:
     """A short hash of the files under ``paths`` (name, size, modification time) and ``extra``.
 

@@ -10,6 +10,7 @@ scheduled job (or a test) drives them; ``start`` keeps a query running.
 from ridecast.streaming.jobs import (
     feature_table_stream,
     hourly_counts_stream,
+    lag_windows_stream,
     latest_predictions_stream,
     run_available,
     trips_ingest_stream,
@@ -18,6 +19,7 @@ from ridecast.streaming.jobs import (
 __all__ = [
     "feature_table_stream",
     "hourly_counts_stream",
+    "lag_windows_stream",
     "latest_predictions_stream",
     "run_available",
     "trips_ingest_stream",

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ridecast.functions.time import utc_date
-from ridecast.operators import feature_log, reports, series, validate
+from ridecast.operators import feature_log, refresh, reports, series, validate
 from ridecast.plans.features import feature_table_schema
 from ridecast.plans.ingest import ingest_rows
 from ridecast.plans.predictions import PREDICTIONS_SCHEMA
+from ridecast.plans.windows import windows_table
 from ridecast.session import child_names, delete_path, path_exists, write_marker
 from ridecast.sources.store import KeyedTable
 from ridecast.sources.tables import TRIPS_SCHEMA
@@ -57,23 +60,22 @@ def run_available(writer: DataStreamWriter, timeout: float | None = None) -> Str
 
 
 def trips_ingest_stream(
-    spark: SparkSession, landing: str, listing: DataFrame, output: str, checkpoint: str
+    spark: SparkSession, landing: str, read_listing: Callable[[], DataFrame], output: str, checkpoint: str
 ) -> DataStreamWriter:
-    """Validate raw trip rows as files land and append them by month (kept and quarantined).
+    """Validate raw trip rows as files land and store them by month (kept and quarantined).
 
-    The parquet file sink records committed files in ``output/_spark_metadata``,
-    which readers of ``output`` honour, so every input row lands exactly once
-    even if the job stops between writing and committing.  Late trips are
-    written under their file's month like any other row.
+    ``read_listing`` is called for every micro-batch, so an archive that is listed
+    while the stream runs gives its trips their month.  Each micro-batch has its
+    own folder in ``output``, which a replay after a restart replaces whole.  Late
+    trips are written under their file's month like any other row.
     """
-    rows = ingest_rows(landing_stream(spark, landing, TRIPS_SCHEMA), listing)
-    return (
-        rows.writeStream.format("parquet")
-        .outputMode("append")
-        .partitionBy("month")
-        .option("checkpointLocation", checkpoint)
-        .option("path", output)
-    )
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        rows = ingest_rows(batch, read_listing())
+        rows.write.mode("overwrite").partitionBy("month").parquet(f"{output}/batch={batch_id}")
+
+    rows = landing_stream(spark, landing, TRIPS_SCHEMA)
+    return rows.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint)
 
 
 def counts_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -102,6 +104,30 @@ def hourly_counts_stream(spark: SparkSession, landing: str, output: str, checkpo
     )
 
 
+def lag_windows_stream(spark: SparkSession, landing: str, output: str, checkpoint: str) -> DataStreamWriter:
+    """Keep every location's lag windows, and the one for the coming hour, current as trip files land.
+
+    The running counts are those of :func:`hourly_counts_stream`.  Each micro-batch
+    rewrites the windows that cover a changed hour, adds those of new hours and
+    locations, and closes the open window of the hour before.  The counts in
+    ``output/counts`` follow after the windows in ``output/windows``, so a micro-batch
+    that was killed in between finds them as they were and does the same again.
+    """
+    counts, windows = counts_table(spark, f"{output}/counts"), windows_table(spark, f"{output}/windows")
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        updates = batch.select(*COUNTS_SCHEMA.names).persist()
+        try:
+            windows.upsert(refresh.changed_windows(counts.read(), updates, open_window=True).drop("change"))
+            counts.upsert(updates)
+        finally:
+            updates.unpersist()
+
+    cells = validate.trip_locations(landing_stream(spark, landing, TRIPS_SCHEMA))
+    writer = series.hourly_counts(cells).writeStream.outputMode("update").foreachBatch(merge)
+    return writer.option("checkpointLocation", checkpoint)
+
+
 def current_feature_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, FEATURE_LOG_SCHEMA, ("pickup_location_id", "pickup_hour"), "pickup_hour", "month")
 

@@ -4,8 +4,9 @@ import datetime as dt
 import zipfile
 
 
-from ridecast.operators import feature_log, reports, series, validate
+from ridecast.operators import feature_log, lags, reports, series, validate
 from ridecast.plans.ingest import read_kept, read_quarantine
+from ridecast.plans.windows import windows_table
 from ridecast.sources.tables import TRIP_FILES_SCHEMA, TRIPS_SCHEMA
 from ridecast.sources.zip_archives import CSV_COLUMNS, scan_archives
 from ridecast.streaming import jobs
@@ -33,14 +34,18 @@ def _land(spark, folder, i, rows, schema):
 
 def test_trip_streams_survive_restarts(spark, tmp_path):
     base = str(tmp_path)
-    listing = spark.createDataFrame([("a.zip", 0, "m1.csv", "202402", 1), ("b.zip", 0, "m2.csv", "202401", 1)], TRIP_FILES_SCHEMA)
+    members = [("a.zip", 0, "m1.csv", "202402", 1)]
+    listing = lambda: spark.createDataFrame(members, TRIP_FILES_SCHEMA)
     for i, rows in enumerate(ARRIVALS):
+        if i == 1:  # the second archive is listed once the stream has run
+            members.append(("b.zip", 0, "m2.csv", "202401", 1))
         _land(spark, f"{base}/landing", i, rows, TRIPS_SCHEMA)
         jobs.run_available(jobs.trips_ingest_stream(spark, f"{base}/landing", listing, f"{base}/trips", f"{base}/ck1"))
         jobs.run_available(jobs.hourly_counts_stream(spark, f"{base}/landing", f"{base}/counts", f"{base}/ck2"))
     jobs.run_available(jobs.hourly_counts_stream(spark, f"{base}/landing", f"{base}/counts", f"{base}/ck2"))
     kept = read_kept(spark, f"{base}/trips")
-    assert sorted(r.ride_id for r in kept.collect()) == ["r1", "r2", "r4", "r5", "r7"]
+    months = {r.ride_id: r.month for r in kept.collect()}
+    assert months == {"r1": "202402", "r2": "202402", "r4": "202401", "r5": "202402", "r7": "202401"} and kept.count() == 5
     assert {r.ride_id: r.reason for r in read_quarantine(spark, f"{base}/trips").collect()} == {
         "r3": "bad_duration", "r6": "bad_station"}
     all_rows = spark.createDataFrame([r for a in ARRIVALS for r in a], TRIPS_SCHEMA)
@@ -126,3 +131,16 @@ def test_csv_exports_keep_text_and_nulls(spark, tmp_path):
     assert got["x1"].start_station_name == "Main St, North" and got["x1"].end_station_id is None
     assert got["x2"].started_at == "" and got["x2"].start_station_id is None
     assert got["x1"].source_file == "202401-a.csv"
+
+
+def test_lag_windows_stay_current(spark, tmp_path):
+    base = str(tmp_path)
+    late = [[_trip(1, "2024-02-10 08:10:00", 10, "10"), _trip(2, "2024-02-11 13:20:00", 10, "10")],
+            [_trip(3, "2024-02-10 20:00:00", 5, "10"), _trip(4, "2024-02-11 14:30:00", 5, "11")], [_trip(5, "2024-02-11 14:40:00", 5, "11")]]
+    for i, rows in enumerate(late):
+        _land(spark, f"{base}/landing", i, rows, TRIPS_SCHEMA)
+        jobs.run_available(jobs.lag_windows_stream(spark, f"{base}/landing", f"{base}/lags", f"{base}/checkpoint"))
+    counts = series.hourly_counts(validate.trip_locations(spark.createDataFrame([r for a in late for r in a], TRIPS_SCHEMA)))
+    want = lags.lag_features(series.dense_series(counts)).unionByName(lags.newest_windows(counts, ahead=1))
+    got = windows_table(spark, f"{base}/lags/windows").read()
+    assert got.exceptAll(want).isEmpty() and got.count() == want.count() == 8
