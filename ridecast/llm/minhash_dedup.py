@@ -39,6 +39,8 @@ LEAST_EQUAL_BITS = 148
 BLOCK_ROWS, GROUP_ROWS = 400, 500
 #: Bucket members that a task pairs after the first pass.
 REST_ROWS = 50_000
+#: Up to so many family members are sent to every task that reads texts, so no text is shuffled that is in no family.
+BROADCAST_ROWS = 1_000_000
 #: Shingles whose occurrences are multiplied at once.
 COLUMNS = 4096
 
@@ -174,7 +176,10 @@ def _cells(families: DataFrame) -> DataFrame:
 
 def _links(texts: DataFrame, families: DataFrame, size: int, percent: int) -> DataFrame:
     """Links that connect the documents of each family as all its links would."""
-    return texts.join(_cells(families), "id").groupBy("part").applyInArrow(lambda group: _compare(group, size, percent), "a long, b long")
+    cells = stored(_cells(families), "family-cells")
+    if cells.count() <= BROADCAST_ROWS:
+        cells = F.broadcast(cells)
+    return texts.join(cells, "id").groupBy("part").applyInArrow(lambda group: _compare(group, size, percent), "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -193,7 +198,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, doc_id: s
 
     entries = distinct.select("id", F.explode("bands").alias("key"))
     buckets = entries.groupBy("key").agg(F.min("id").alias("hub"), F.count("*").alias("many")).where("many > 1")
-    members = entries.join(buckets, "key").where("id != hub")
+    members = stored(entries.join(buckets, "key").where("id != hub"), "shared-buckets")
     bits = distinct.select("id", "bits")
     pairs = members.select("hub", "id").distinct().join(bits, "id").join(bits.select(F.col("id").alias("hub"), F.col("bits").alias("hub_bits")), "hub")
     equal_bits = sum((64 - F.bit_count(F.col("bits")[i].bitwiseXOR(F.col("hub_bits")[i])) for i in range(3)), F.lit(0))
