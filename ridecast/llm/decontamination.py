@@ -25,6 +25,8 @@ WINDOW = 8
 STRIDE = 3
 #: Items with fewer words than this, after joining values, may lose half of their windows to the text around them.
 FEW_WORDS = WINDOW + 3
+#: An item of fewer words has to be all that a text says.
+TELLING_WORDS = 3
 #: Places of an item in a document that are so many words apart belong to one copy.
 DRIFT = 8
 #: Stands between the words of a value.
@@ -130,8 +132,9 @@ def find_leaks(
     ``share`` is the part of the item's windows that agree, at least
     ``least_share``; ``changed`` counts the item's values that are others in the
     document, 0 for a plain copy.  One row per document and item.  Items of fewer
-    than 8 words are found word for word, wherever they stand; null texts and
-    items without words match nothing.
+    than 8 words are found word for word, wherever they stand; those of one or two
+    words only where a text says nothing else.  Null texts and items without words
+    match nothing.
     """
     docs = docs.select(F.col(doc_id).alias("key"), F.col(text).alias("text"))
     benchmark = benchmark.select(F.col(item_id).alias("key"), F.col(text).alias("text")).where("key is not null and text is not null")
@@ -158,7 +161,9 @@ def find_leaks(
     words = F.size(F.filter(F.split(_bare(_words(F.col("text"))), " "), lambda word: word != ""))
     few = benchmark.where(length < FEW_WORDS).select("key", "text", F.least(words, F.lit(WINDOW)).alias("size")).where("size > 0")
     for size in sorted(row["size"] for row in few.select("size").distinct().collect()):
-        found = found.unionByName(_lined_up(_word_for_word(docs, few.where(F.col("size") == size), size)))
+        # one or two words are no leak inside a text, but a text that says nothing else is
+        texts = docs if size >= TELLING_WORDS else docs.where(words == size)
+        found = found.unionByName(_lined_up(_word_for_word(texts, few.where(F.col("size") == size), size)))
     best = found.where(F.col("share") >= least_share).groupBy("doc_id", "item_id").agg(F.max(F.struct("share", (-F.col("changed")).alias("same"))).alias("best"))
     return best.select("doc_id", "item_id", "best.share", (-F.col("best.same")).alias("changed"))
 

@@ -39,7 +39,7 @@ def codewords(count: int) -> np.ndarray:
     """Codewords that differ in many bits: all splits of up to 5 languages in two, else the best of random ones."""
     if count <= 5:
         splits = range(1, 1 << max(0, count - 1))
-        return np.array([[1 if split >> k & 1 else -1 for split in splits] for k in range(count)]).reshape(count, -1)
+        return np.array([[1 if split >> k & 1 else -1 for split in splits] for k in range(count)]).reshape(count, len(splits))
     random, length = np.random.default_rng(7), 8 * int(np.ceil(np.log2(count)))
     tries = [random.choice([-1, 1], (count, length)) for _ in range(200)]
     return max(tries, key=lambda code: -(code @ code.T - 2 * length * np.eye(count)).max())
@@ -87,7 +87,7 @@ def fit(examples: DataFrame, lang: str, doc_id: str = "doc_id", text: str = "tex
     table = rows.join(chosen, doc_id).select("lang", "text").mapInArrow(_profiles, "lang string, profile binary").toArrow()
     languages, label = np.unique(np.array(table["lang"].to_pylist(), dtype=object).astype(str), return_inverse=True)
     code = codewords(len(languages))
-    profiles = np.frombuffer(b"".join(table["profile"].to_pylist()), np.float32).reshape(-1, BUCKETS)
+    profiles = np.frombuffer(b"".join(table["profile"].to_pylist()), np.float32).reshape(len(label), BUCKETS)
     target = code[label].astype(np.float32) if len(label) else np.zeros((0, code.shape[1]), np.float32)
     weights, bias = np.zeros((BUCKETS, code.shape[1]), np.float32), np.zeros(code.shape[1], np.float32)
     mean, square = np.zeros_like(weights), np.zeros_like(weights)

@@ -62,8 +62,8 @@ def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def fit(docs: DataFrame, ratings: DataFrame, grade: str, doc_id: str = "doc_id", text: str = "text", steps: int = 150) -> Model:
     """Fit the model on rated documents; higher grades are better.
 
-    ``ratings`` has an id and an integer grade; nulls are left out.  At least
-    two grades must occur.
+    ``ratings`` has an id and an integer grade; nulls are left out.  If only one
+    grade occurs, every document gets it.
     """
     rated = ratings.select(F.col(doc_id).alias("__id"), F.col(grade).cast("double").alias("__grade")).dropna()
     rated = rated.orderBy(F.xxhash64("__id"), "__id").limit(RATED_DOCUMENTS)
@@ -71,7 +71,7 @@ def fit(docs: DataFrame, ratings: DataFrame, grade: str, doc_id: str = "doc_id",
     table = texts.mapInArrow(_bags, "grade double, buckets array<int>, shares array<double>").toArrow().combine_chunks()
     grades, level = np.unique(table["grade"].to_numpy(), return_inverse=True)
     if len(grades) < 2:
-        raise ValueError("ratings need at least two grades")
+        return Model(np.zeros(BUCKETS, np.float32), np.zeros(0), grades)
     sizes = np.diff(table["buckets"].chunk(0).offsets.to_numpy())
     row = np.repeat(np.arange(len(level)), sizes)
     bucket, share = table["buckets"].chunk(0).flatten().to_numpy(), table["shares"].chunk(0).flatten().to_numpy()
@@ -100,8 +100,9 @@ def grade_documents(docs: DataFrame, model: Model, least_grade: float, text: str
     """Add ``expected_grade``, ``tail_probability`` (of ``least_grade`` or better) and ``selected``.
 
     A document is selected if that probability is 0.5 or more.  A text without
-    words (or null) gets the lowest grade and is not selected.  Columns of these
-    names are replaced.
+    words (or null) gets the lowest grade and is not selected.  If the model knows
+    no grade, ``expected_grade`` is null and every text with words is selected.
+    Columns of these names are replaced.
     """
     docs = docs.drop("expected_grade", "tail_probability", "selected")
     column = docs.columns.index(text)
@@ -110,6 +111,9 @@ def grade_documents(docs: DataFrame, model: Model, least_grade: float, text: str
 
     def grade(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in w.chunks(batches, column):
+            if not len(model.grades):
+                yield pa.RecordBatch.from_arrays([*block.columns, pa.nulls(len(block), pa.float64()), pa.array(np.ones(len(block)))], names)
+                continue
             buckets, first = _buckets(block.column(column))
             sums = np.concatenate([[0], np.cumsum(model.weights[buckets].sum(axis=0, dtype=np.float64))])[first]
             count = np.diff(first)

@@ -24,7 +24,6 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,6 +42,8 @@ PAIRS, LINKS = 1 << 21, 1 << 20
 
 def fingerprints(texts: pa.Array, size: int) -> np.ndarray:
     """The fingerprint of each text: zero without words; fewer than ``size`` words are one shingle."""
+    from xxhash import xxh64_intdigest
+
     words = w.split_words(texts, w.LOWER)
     # all words with one separator each, as a space
     data = words.data.copy()
@@ -58,8 +59,7 @@ def fingerprints(texts: pa.Array, size: int) -> np.ndarray:
     bounds = np.concatenate([[0], np.cumsum(shingles)])
     first = np.arange(bounds[-1]) + np.repeat(words.first[:-1] - bounds[:-1], shingles)
     last = np.minimum(first + size, np.repeat(words.first[1:], shingles)) - 1
-    digest = xxhash.xxh64_intdigest
-    codes = np.fromiter((digest(text[a:b], SEED) for a, b in zip(starts[first].tolist(), ends[last].tolist())), np.uint64, len(first))
+    codes = np.fromiter((xxh64_intdigest(text[a:b], SEED) for a, b in zip(starts[first].tolist(), ends[last].tolist())), np.uint64, len(first))
     found = np.zeros(len(count), np.uint64)
     full = shingles > 0
     if full.any():
