@@ -15,10 +15,16 @@ from ridecast.llm import decontamination, minhash_dedup, packing, quality, subst
 from ridecast.llm.storage import stored
 
 
+def _renamed(docs: DataFrame) -> DataFrame:
+    """``docs`` with names that differ from those of the columns that operators add."""
+    return docs.toDF(*[f"_{name}" for name in docs.columns])
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose quality grade is probably 0."""
     model = quality.fit(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"), "quality")
-    return quality.grade_documents(docs, model, 1).where("selected").select(docs.columns)
+    apart = _renamed(docs)
+    return quality.grade_documents(apart, model, 1, text="_text").where("selected").select(apart.columns).toDF(*docs.columns)
 
 
 def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,8 +36,11 @@ def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 20 words or more that occur earlier in the corpus; documents of which nothing is left go."""
-    cut = substring_dedup.remove_repeats(docs).where("n_removed = 0 or n_removed < n_words")
-    return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    apart = _renamed(docs)
+    cut = substring_dedup.remove_repeats(apart, doc_id="_doc_id", text="_text").where("n_removed = 0 or n_removed < n_words")
+    if "n_chars" in docs.columns:
+        cut = cut.withColumn("_n_chars", F.length("_text").cast(docs.schema["n_chars"].dataType))
+    return cut.select(apart.columns).toDF(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
