@@ -36,7 +36,7 @@ from ridecast.llm import words as w
 GRAM = 8
 #: Bytes of text whose suffixes make up one group, and one block that a task compares by itself.
 GROUP_BYTES = 12 << 20
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 
 #: Adjoining windows of one text that share a least gram.
 HEAD = np.dtype([("id", "i8"), ("gram", "u8"), ("start", "i4"), ("count", "i4")])
