@@ -71,3 +71,14 @@ def test_prediction_accuracy(spark, sf001):
     assert rows.error.abs().groupby(rows.location_id).transform("mean").equals(rows.location_mae) or (
         (rows.error.abs().groupby(rows.location_id).transform("mean") - rows.location_mae).abs().max() < 1e-9
     )
+
+
+def test_prediction_accuracy_in_other_session_zones(spark, odd):
+    known = lambda: sorted((r.location_id, r.target_hour, r.predicted_rides, -1 if r.actual_rides is None else r.actual_rides) for r in prediction_accuracy_report(spark, odd).collect())
+    want = known()
+    try:
+        for zone in ("America/New_York", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            assert known() == want
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
