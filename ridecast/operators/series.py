@@ -12,6 +12,8 @@ partitioned by location.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,9 +42,29 @@ def time_bounds(trips: DataFrame, hour: str = HOUR) -> DataFrame:
     return b.select("first_hour", "last_hour", hours.alias("hours"), "kept")
 
 
-def hour_sequence(first, last):
-    """``sequence(first, last, 1 hour)`` of zone-less hours; null (no rows once exploded) without bounds."""
-    return F.sequence(first, last, F.expr(ONE_HOUR))
+def with_every_hour(spans: DataFrame, first: str, last: str, hour: str) -> DataFrame:
+    """One row per hour from ``first`` to ``last``, two columns of zone-less hours that it replaces with ``hour``.
+
+    A span is cut into days and these into hours, so no array grows with more
+    than the number of days, however long the span is.  Without bounds there are no rows.
+    """
+    others = [c for c in spans.columns if c not in (first, last)]
+    days = spans.select(*others, last, F.explode(F.sequence(first, last, F.expr("INTERVAL '24' HOUR"))).alias("_day"))
+    end = F.least(F.col("_day") + F.expr("INTERVAL '23' HOUR"), F.col(last))
+    return days.select(*others, F.explode(F.sequence("_day", end, F.expr(ONE_HOUR))).alias(hour))
+
+
+def within(counts: DataFrame, first: dt.datetime | None, last: dt.datetime | None, hour: str = HOUR) -> DataFrame:
+    """The rows of ``counts`` from hour ``first`` to hour ``last``, both included; None leaves a side open.
+
+    One trip with a wrong but valid date, years before all others, would
+    otherwise stretch the series of every location back to it.
+    """
+    if first is not None:
+        counts = counts.where(F.col(hour) >= F.lit(first.isoformat(" ")).cast("timestamp_ntz"))
+    if last is not None:
+        counts = counts.where(F.col(hour) <= F.lit(last.isoformat(" ")).cast("timestamp_ntz"))
+    return counts
 
 
 def spine_bounds(counts: DataFrame, hour: str = HOUR):
@@ -54,7 +76,7 @@ def spine_bounds(counts: DataFrame, hour: str = HOUR):
 def hour_spine(counts: DataFrame, hour: str = HOUR) -> DataFrame:
     """Every hour from the first to the last counted hour with its calendar fields."""
     bounds = counts.agg(F.min(hour).alias("lo"), F.max(hour).alias("hi"))
-    spine = bounds.select(F.explode(hour_sequence(F.col("lo"), F.col("hi"))).alias(hour))
+    spine = with_every_hour(bounds, "lo", "hi", hour)
     return spine.select(
         hour,
         F.hour(hour).alias("hour_of_day"),
@@ -110,7 +132,7 @@ def dense_series(
     spans = cells.select(
         *group, key, F.col(hour).alias("_cell"), F.col(value).alias("_value"), start.alias("_start"), end.alias("_end")
     )
-    filled = spans.select(*group, key, "_cell", "_value", F.explode(F.sequence("_start", "_end", one_hour)).alias(hour))
+    filled = with_every_hour(spans, "_start", "_end", hour)
     dense_value = F.when(F.col(hour) == F.col("_cell"), F.col("_value")).otherwise(F.lit(0))
     return filled.select(*group, hour, key, dense_value.cast("bigint").alias(value))
 

@@ -93,9 +93,9 @@ def hour_spine(spark: SparkSession, root: str) -> DataFrame:
     return series.hour_spine(_kept_cells(spark, root))
 
 
-def dense_hourly_series(spark: SparkSession, root: str) -> DataFrame:
-    """Gap-free hourly counts for every location over the global hour range."""
-    return series.dense_series(_stored_counts(spark, root))
+def dense_hourly_series(spark: SparkSession, root: str, first: dt.datetime | None = None, last: dt.datetime | None = None) -> DataFrame:
+    """Gap-free hourly counts for every location over the global hour range, or its part from ``first`` to ``last``."""
+    return series.dense_series(series.within(_stored_counts(spark, root), first, last))
 
 
 def location_ride_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -124,9 +124,11 @@ def _all_lag_features(counts: DataFrame, window: int, step: int = 1) -> DataFram
     return lags.lag_features(series.dense_series(counts), window=window, step=step, origin=origin)
 
 
-def lag_features(spark: SparkSession, root: str, window: int = lags.WINDOW) -> DataFrame:
-    """Every full lag window of every location from the dense hourly series."""
-    return _all_lag_features(_stored_counts(spark, root), window)
+def lag_features(
+    spark: SparkSession, root: str, window: int = lags.WINDOW, first: dt.datetime | None = None, last: dt.datetime | None = None
+) -> DataFrame:
+    """Every full lag window of every location from the dense hourly series, or its part from ``first`` to ``last``."""
+    return _all_lag_features(series.within(_stored_counts(spark, root), first, last), window)
 
 
 def strided_lag_features(spark: SparkSession, root: str, step: int = 24, window: int = lags.WINDOW) -> DataFrame:

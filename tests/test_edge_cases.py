@@ -225,3 +225,19 @@ def test_time_bounds_without_kept_rows(spark):
     row = series.time_bounds(validate.trip_locations(raw)).first()
     assert (row.first_hour, row.last_hour, row.hours, row.kept) == (None, None, 0, 0)
     assert series.hour_spine(series.hourly_counts(validate.trip_locations(raw))).count() == 0
+
+
+def test_a_trip_with_a_wrong_year_can_be_left_out_of_the_series(spark):
+    from ridecast.operators import series
+
+    hour = lambda text: dt.datetime.fromisoformat(text)
+    cells = [(hour("2024-01-02 03:00:00"), 1, 2), (hour("2024-01-04 01:00:00"), 2, 1)]
+    make = lambda rows: spark.createDataFrame(rows, "pickup_hour timestamp_ntz, pickup_location_id bigint, rides bigint")
+    usual, stretched = make(cells), make([*cells, (hour("1900-01-01 00:00:00"), 3, 1)])
+    want = sorted(series.dense_series(usual).collect())
+    assert len(want) == 2 * 47 and sum(r.rides for r in want) == 3
+    assert sorted(series.dense_series(series.within(stretched, hour("2023-01-01 00:00:00"), None)).collect()) == want
+    assert series.within(stretched, None, hour("2000-01-01 00:00:00")).count() == 1
+    hours = int((cells[1][0] - hour("1900-01-01 00:00:00")).total_seconds()) // 3600 + 1
+    assert series.hour_spine(stretched).count() == hours
+    assert series.dense_series(stretched).count() == 3 * hours
