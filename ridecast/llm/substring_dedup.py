@@ -5,7 +5,10 @@ under a prefix of 8 to ``width`` words: the words up to the end of the least
 8-word gram (by code) among its first ``width`` words.  Equal windows have the
 same least gram, so they meet in the same group, and neighbouring windows of a
 text mostly share it, which keeps the filed rows small.  The number of groups
-follows the size of the corpus, so each one fits a task's memory.
+follows the size of the corpus.  A first pass counts the suffixes of each
+group; where a common phrase makes one too large for a task's memory, its
+suffixes are filed under all their ``width`` words instead, in as many pieces as
+it takes.
 
 In a group the suffixes are sorted by prefix and window: that order is the
 suffix tree cut at ``width`` words, with hashed edge labels.  An inner node at
@@ -37,6 +40,8 @@ GRAM = 8
 #: Bytes of text whose suffixes make up one group, and one block that a task compares by itself.
 GROUP_BYTES = 12 << 20
 BLOCK_BYTES = 4 << 20
+#: Bytes that a word takes with the space after it, about.
+WORD_BYTES = 6
 
 #: Adjoining windows of one text that share a least gram.
 HEAD = np.dtype([("id", "i8"), ("gram", "u8"), ("start", "i4"), ("count", "i4")])
@@ -76,32 +81,58 @@ def _runs(ids: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
     return runs
 
 
-def _file_suffixes(batches: Iterator[pa.RecordBatch], width: int, groups: int) -> Iterator[pa.RecordBatch]:
-    """Compare the suffixes of each block of texts and file the earliest of equal ones by group."""
+def _places(texts: pa.Array, width: int) -> tuple[w.Words, np.ndarray, np.ndarray, np.ndarray]:
+    """The words of ``texts`` with their codes, where windows of one text start, and each window's least gram."""
+    words = w.split_words(texts)
+    codes = w.word_codes(words)
+    text = w.text_of_word(words)
+    at = np.flatnonzero(text[: len(text) - width + 1] == text[width - 1 :]) if len(text) >= width else text[:0]
     gram = min(GRAM, width)
+    grams = w.sliding_least(w.gram_codes(codes, gram), width - gram + 1)[at] if len(at) else np.zeros(0, np.uint64)
+    return words, codes, at, grams
+
+
+def _count_suffixes(batches: Iterator[pa.RecordBatch], width: int, groups: int) -> Iterator[pa.RecordBatch]:
+    """How many suffixes each block of texts has in each group."""
+    for block in w.chunks(batches, 0, BLOCK_BYTES):
+        grams = _places(block.column(0), width)[3]
+        part, count = np.unique((grams % np.uint64(groups)).astype(np.int64), return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(count.astype(np.int64))], ["part", "suffixes"])
+
+
+def _groups_of(grams: np.ndarray, windows: np.ndarray, groups: int, large: np.ndarray) -> np.ndarray:
+    """The group of each suffix; ``large`` holds the groups to split, in ascending order, and their pieces."""
+    part = (grams % np.uint64(groups)).astype(np.int64)
+    if large.shape[1] and len(part):
+        at = np.minimum(np.searchsorted(large[0], part), large.shape[1] - 1)
+        pieces = np.where(large[0][at] == part, large[1][at], 1).astype(np.uint64)
+        part += groups * (windows % pieces).astype(np.int64)
+    return part
+
+
+def _file_suffixes(batches: Iterator[pa.RecordBatch], width: int, groups: int, large: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Compare the suffixes of each block of texts and file the earliest of equal ones by group."""
     for number, block in enumerate(w.chunks(batches, 1, BLOCK_BYTES)):
         ids = block.column(0).to_numpy(zero_copy_only=False)
-        words = w.split_words(block.column(1))
-        codes = w.word_codes(words)
-        text = w.text_of_word(words)
-        at = np.flatnonzero(text[: len(text) - width + 1] == text[width - 1 :]) if len(text) >= width else text[:0]
+        words, codes, at, grams = _places(block.column(1), width)
         if not len(at):
             continue
+        text = w.text_of_word(words)
         start = (at - words.first[text[at]]).astype(np.int32)
         windows = w.gram_codes(codes, width)[at]
-        grams = w.sliding_least(w.gram_codes(codes, gram), width - gram + 1)[at]
+        parts = _groups_of(grams, windows, groups, large)
         ids = ids[text[at]]
         order = np.argsort(windows, kind="stable")
         same = np.append(False, windows[order[1:]] == windows[order[:-1]])
         later = _later(order, same, ids, start)
-        # one run of windows per text, gram and gap left by the removed ones
+        # one run of windows per text, gram, group and gap left by the removed ones
         kept = np.flatnonzero(~later)
-        new = np.append(True, (np.diff(at[kept]) != 1) | (grams[kept][1:] != grams[kept][:-1]))
+        new = np.append(True, (np.diff(at[kept]) != 1) | (np.diff(parts[kept]) != 0) | (grams[kept][1:] != grams[kept][:-1]))
         first = np.flatnonzero(new)
         heads = np.zeros(len(first), HEAD)
         heads["id"], heads["gram"], heads["start"] = ids[kept][first], grams[kept][first], start[kept][first]
         heads["count"] = np.diff(np.append(first, len(kept)))
-        group = (heads["gram"] % np.uint64(groups)).astype(np.int32)
+        group = parts[kept][first]
         by_group = np.argsort(group, kind="stable")
         order = np.argsort(np.repeat(group, heads["count"]), kind="stable")
         codes = windows[kept][order]
@@ -116,7 +147,7 @@ def _file_suffixes(batches: Iterator[pa.RecordBatch], width: int, groups: int) -
         rows = [(int(group[a]), heads[a:b].tobytes(), short[t - s : t].tobytes(), None) for a, b, s, t in zip(cuts, ends, sizes, to)]
         rows.append((number % groups, None, None, runs.tobytes()))
         yield pa.RecordBatch.from_arrays(
-            [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.binary(), pa.binary(), pa.binary()))],
+            [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.binary(), pa.binary(), pa.binary()))],
             ["part", "heads", "codes", "runs"],
         )
 
@@ -144,6 +175,18 @@ def _repeats(table: pa.Table, width: int) -> pa.Table:
     return pa.table({name: pa.array(np.ascontiguousarray(runs[name])) for name in RUN.names})
 
 
+def _large_groups(texts: DataFrame, width: int, groups: int) -> np.ndarray:
+    """Groups with over twice the usual number of suffixes, ascending, and how many pieces each is split into.
+
+    The list has at most one entry, two numbers, for each ``GROUP_BYTES`` of text.
+    """
+    usual = max(1, GROUP_BYTES // WORD_BYTES)
+    counted = texts.select("text").mapInArrow(partial(_count_suffixes, width=width, groups=groups), "part long, suffixes long")
+    large = counted.groupBy("part").agg(F.sum("suffixes").alias("suffixes")).where(F.col("suffixes") > 2 * usual)
+    rows = sorted((r["part"], -(-r["suffixes"] // usual)) for r in large.collect())
+    return np.array(rows, np.int64).reshape(-1, 2).T
+
+
 def repeated_passages(docs: DataFrame, width: int = 20, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Passages of at least ``width`` words that also start earlier in the corpus.
 
@@ -156,7 +199,9 @@ def repeated_passages(docs: DataFrame, width: int = 20, doc_id: str = "doc_id",
     texts = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text")).where("id is not null and text is not null")
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     groups = 1 + size // GROUP_BYTES
-    filed = texts.mapInArrow(partial(_file_suffixes, width=width, groups=groups), "part int, heads binary, codes binary, runs binary")
+    filed = texts.mapInArrow(
+        partial(_file_suffixes, width=width, groups=groups, large=_large_groups(texts, width, groups)), "part long, heads binary, codes binary, runs binary"
+    )
     return filed.groupBy("part").applyInArrow(lambda group: _repeats(group, width), "id long, start int, stop int")
 
 
