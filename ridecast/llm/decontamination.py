@@ -63,7 +63,8 @@ def template(text: Column) -> Column:
     """
     text = F.regexp_replace(text, r"\d(?:[^ ]*[^ .,;:!?])?", "#")
     text = F.regexp_replace(text, rf"# (?i:{UNITS})\b", "# ~")
-    text = F.regexp_replace(text, rf"\p{{Lu}}(?<=[^.!?:; ] .)\p{{Ll}}+(?:{JOINT}\p{{Lu}}\p{{Ll}}+)*", "@")
+    # the last repetition never gives words back, so a name of thousands of words needs no deeper stack
+    text = F.regexp_replace(text, rf"\p{{Lu}}(?<=[^.!?:; ] .)\p{{Ll}}+(?:{JOINT}\p{{Lu}}\p{{Ll}}+)*+", "@")
     return _bare(text)
 
 
@@ -73,7 +74,8 @@ def _runs(table: DataFrame, size: int, stride: int, *more: Column) -> DataFrame:
     The code is that of the template, or of the plain words if more than half a window are placeholders.
     """
     joined = table.where("key is not null and text is not null").select("key", _values_joined(_words(F.col("text"))).alias("text"))
-    run = F.lit(rf"(?=((?:[^ ]*+ ){{{size}}}))(?:[^ ]*+ ){{{stride}}}")
+    # a run starts where a word does; trying each letter of a very long last word would take time with its square
+    run = F.lit(rf"(?<![^ ])(?=((?:[^ ]*+ ){{{size}}}))(?:[^ ]*+ ){{{stride}}}")
     cut = lambda words: F.regexp_extract_all(F.concat(words, F.lit(" ")), run, F.lit(1))
     both = joined.select("key", cut(template(F.col("text"))).alias("template_words"), cut(_bare(F.col("text"))).alias("plain_words"))
     runs = both.select("key", *more, F.posexplode(F.arrays_zip("template_words", "plain_words")).alias("at", "run")).select("*", "run.*").drop("run")

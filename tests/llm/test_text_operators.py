@@ -149,6 +149,15 @@ def test_titles_lists_and_short_items_are_found_word_for_word(spark):
     assert {(r.doc_id, r.item_id, r.share) for r in found} == {(i, i, 1.0) for i in range(3)}
 
 
+def test_a_name_of_many_words_is_one_value(spark):
+    # a made-up question, before and after one capitalised word repeated 20,000 times
+    question = "how many boats can the old harbour hold when the tide is low and the wind is strong"
+    rows = [(1, f"he wrote {'De ' * 20_000}and {question}"), (2, f"{question} he asked {'De ' * 20_000}"), (3, f"he wrote {'De ' * 20_000}again")]
+    items = spark.createDataFrame([(1, question)], "item_id long, text string")
+    found = decontamination.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), items).collect()
+    assert {(r.doc_id, r.share, r.changed) for r in found} == {(1, 1.0, 0), (2, 1.0, 0)}
+
+
 @pytest.mark.parametrize("count", [1, 2, 7, 101])
 def test_permutation_has_an_inverse(spark, count):
     from pyspark.sql import functions as F
