@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from ridecast.plans.features import feature_table_schema
 from ridecast.plans.ingest import ingest_rows
 from ridecast.plans.predictions import PREDICTIONS_SCHEMA
 from ridecast.plans.windows import windows_table
-from ridecast.session import child_names, delete_path, path_exists, write_marker
+from ridecast.session import child_names, delete_path, new_workspace, path_exists, write_marker
 from ridecast.sources.store import KeyedTable
 from ridecast.sources.tables import TRIPS_SCHEMA
 
@@ -59,6 +60,21 @@ def run_available(writer: DataStreamWriter, timeout: float | None = None) -> Str
     return query
 
 
+@contextmanager
+def stored_batch(batch: DataFrame, schema: T.StructType) -> Iterator[DataFrame]:
+    """The columns of ``schema`` of a micro-batch, written once and read back; the copy is deleted at the end.
+
+    A micro-batch that comes out of the state store loads, updates and saves its
+    state in every query that reads it, also while several of them fill a cache.
+    """
+    path = new_workspace(batch.sparkSession, "micro-batch")
+    batch.select(*schema.names).write.parquet(path)
+    try:
+        yield batch.sparkSession.read.schema(schema).parquet(path)
+    finally:
+        delete_path(batch.sparkSession, path)
+
+
 def trips_ingest_stream(
     spark: SparkSession, landing: str, read_listing: Callable[[], DataFrame], output: str, checkpoint: str
 ) -> DataStreamWriter:
@@ -95,7 +111,8 @@ def hourly_counts_stream(spark: SparkSession, landing: str, output: str, checkpo
     table = counts_table(spark, output)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch.select(*COUNTS_SCHEMA.names))
+        with stored_batch(batch, COUNTS_SCHEMA) as updates:
+            table.upsert(updates)
 
     return (
         counts.writeStream.outputMode("update")
@@ -116,12 +133,9 @@ def lag_windows_stream(spark: SparkSession, landing: str, output: str, checkpoin
     counts, windows = counts_table(spark, f"{output}/counts"), windows_table(spark, f"{output}/windows")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        updates = batch.select(*COUNTS_SCHEMA.names).persist()
-        try:
+        with stored_batch(batch, COUNTS_SCHEMA) as updates:
             windows.upsert(refresh.changed_windows(counts.read(), updates, open_window=True).drop("change"))
             counts.upsert(updates)
-        finally:
-            updates.unpersist()
 
     cells = validate.trip_locations(landing_stream(spark, landing, TRIPS_SCHEMA))
     writer = series.hourly_counts(cells).writeStream.outputMode("update").foreachBatch(merge)

@@ -3,6 +3,7 @@
 import datetime as dt
 import zipfile
 
+import pytest
 
 from ridecast.operators import feature_log, lags, reports, series, validate
 from ridecast.plans.ingest import read_kept, read_quarantine
@@ -144,3 +145,13 @@ def test_lag_windows_stay_current(spark, tmp_path):
     want = lags.lag_features(series.dense_series(counts)).unionByName(lags.newest_windows(counts, ahead=1))
     got = windows_table(spark, f"{base}/lags/windows").read()
     assert got.exceptAll(want).isEmpty() and got.count() == want.count() == 8
+
+
+@pytest.mark.parametrize("stream", [jobs.hourly_counts_stream, jobs.lag_windows_stream])
+def test_each_micro_batch_is_counted_once(spark, tmp_path, stream):
+    base = str(tmp_path)
+    for i, rows in enumerate(ARRIVALS):
+        _land(spark, f"{base}/landing", i, rows, TRIPS_SCHEMA)
+        query = jobs.run_available(stream(spark, f"{base}/landing", f"{base}/stored", f"{base}/checkpoint"))
+        hours = series.hourly_counts(validate.trip_locations(spark.createDataFrame(rows, TRIPS_SCHEMA))).count()
+        assert sum(operator.numRowsUpdated for progress in query.recentProgress for operator in progress.stateOperators) == hours
